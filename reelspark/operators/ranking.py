@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.sources.sinks import checkpoint_root
+
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
@@ -26,7 +28,7 @@ def smallest_k_per_group(df: DataFrame, group: Sequence[str], value: str, k: int
     With ``sep`` the array is joined into one string. Distinct values are formed by an
     aggregate first, then cut to k per group map-side, so no group is ever collected whole.
     """
-    distinct = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg()
+    distinct = df.where(F.col(value).isNotNull()).select(*group, value).distinct()
     top = top_k_per_group(distinct, group, [F.col(value).asc()], k, "__r")
     agg = top.groupBy(*group).agg(F.array_sort(F.collect_list(value)).alias(out))
     if sep is not None:
@@ -38,14 +40,18 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "position",
                     by: Sequence[str] = (), num_ranges: int | None = None) -> DataFrame:
     """0-based position of each row in ascending ``order`` (unique per ``by`` group) -- distributed.
 
-    Rows are range-partitioned on (by, order); each range counts its rows per group, a tiny
-    prefix sum over those counts (one row per range and group) gives each range's offset, and a
-    window within each range adds the local position. No step sees all rows in one task.
+    Rows are range-partitioned on (by, order) and tagged with their range, then checkpointed
+    to the shared checkpoint folder so that every later step sees the same ranges (the range
+    bounds come from sampling). Each range counts its rows per group, a prefix sum over those
+    counts (one row per range and group, broadcast) gives each range's offset, and a window
+    within each range adds the local position. No step sees all rows in one task.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*by, *order]
-    ranged = df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id())
+    ranged = (df.repartitionByRange(n, *keys).withColumn("__part", F.spark_partition_id())
+              .checkpoint(eager=True))
     counts = ranged.groupBy(*by, "__part").agg(F.count(F.lit(1)).alias("__n"))
     prior = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(prior), F.lit(0))).drop("__n")

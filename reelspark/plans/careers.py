@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.stats import bucket_counts
-from reelspark.plans.catalog import Catalog
+from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import acting_credits, feature_titles, rated_titles
 
 RATING = "decimal(4,1)"
@@ -86,3 +86,32 @@ def early_peak_summary_job(spark, data_dir: str) -> DataFrame:
 
 def rating_drop_histogram_job(spark, data_dir: str) -> DataFrame:
     return rating_drop_histogram(early_peak_actors_job(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+EARLY_PEAK_ACTORS_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+films AS (SELECT f.tconst, f.primaryTitle, f.startYear, r.averageRating
+          FROM features f JOIN ratings r USING (tconst) WHERE r.numVotes >= 100),
+acts AS (SELECT DISTINCT tconst, nconst FROM credits WHERE category IN ('actor', 'actress')),
+rows AS (SELECT a.nconst, f.* FROM acts a JOIN films f USING (tconst)),
+b AS (SELECT nconst, count(*) AS n_movies, min(startYear) AS first_year, max(startYear) AS last_year
+      FROM rows GROUP BY nconst),
+k AS (SELECT *, last_year - first_year AS span_years FROM b
+      WHERE n_movies >= 15 AND last_year - first_year >= 20),
+x AS (SELECT r.*, k.n_movies, k.first_year, k.last_year, k.span_years,
+             r.startYear <= k.first_year + k.span_years / 2 AS early
+      FROM rows r JOIN k USING (nconst)),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY nconst
+           ORDER BY averageRating DESC, startYear, tconst) AS rn FROM x) WHERE rn = 1),
+agg AS (SELECT nconst, sum(CAST(averageRating AS DECIMAL(4,1))) FILTER (WHERE early) AS es,
+               count(*) FILTER (WHERE early) AS en,
+               sum(CAST(averageRating AS DECIMAL(4,1))) FILTER (WHERE NOT early) AS ls,
+               count(*) FILTER (WHERE NOT early) AS ln
+        FROM x GROUP BY nconst)
+SELECT b.nconst, p.primaryName, b.n_movies, b.first_year, b.last_year, b.span_years,
+       b.primaryTitle AS best_movie, b.startYear AS best_year, b.averageRating AS best_rating,
+       CAST(es AS DOUBLE) / en AS early_avg, CAST(ls AS DOUBLE) / ln AS late_avg,
+       CAST(es AS DOUBLE) / en - CAST(ls AS DOUBLE) / ln AS rating_drop
+FROM best b JOIN agg USING (nconst) LEFT JOIN people p USING (nconst)
+WHERE b.early AND es * ln > ls * en"""

@@ -187,3 +187,100 @@ __all__ = [
     "clean_titles",
     "nulls_for_blanks",
 ]
+
+
+# The cleaned catalogue in DuckDB SQL over the raw tables (as views of the same names), as
+# common table expressions that reference queries build on: titles, people, ratings, crew,
+# episodes, credits, akas.
+CLEANED_CATALOG_SQL = """
+b_blank AS (
+  SELECT CASE WHEN trim(tconst, ' ') <> '' THEN tconst END AS tconst,
+         CASE WHEN trim(titleType, ' ') <> '' THEN titleType END AS titleType,
+         CASE WHEN trim(primaryTitle, ' ') <> '' THEN primaryTitle END AS primaryTitle,
+         CASE WHEN trim(originalTitle, ' ') <> '' THEN originalTitle END AS originalTitle,
+         isAdult, startYear, endYear, runtimeMinutes,
+         CASE WHEN trim(genres, ' ') <> '' THEN genres END AS genres
+  FROM title_basics),
+b_one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY titleType NULLS LAST,
+      primaryTitle NULLS LAST, originalTitle NULLS LAST, isAdult NULLS LAST, startYear NULLS LAST,
+      endYear NULLS LAST, runtimeMinutes NULLS LAST, genres NULLS LAST) AS rn
+    FROM b_blank) WHERE rn = 1),
+titles AS (
+  SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, startYear,
+         CASE WHEN endYear < startYear THEN NULL ELSE endYear END AS endYear,
+         CASE WHEN runtimeMinutes > 0 AND runtimeMinutes <= 1000 THEN runtimeMinutes END AS runtimeMinutes,
+         genres
+  FROM b_one),
+n_blank AS (
+  SELECT CASE WHEN trim(nconst, ' ') <> '' THEN nconst END AS nconst,
+         CASE WHEN trim(primaryName, ' ') <> '' THEN primaryName END AS primaryName,
+         birthYear, deathYear,
+         CASE WHEN trim(primaryProfession, ' ') <> '' THEN primaryProfession END AS primaryProfession,
+         CASE WHEN trim(knownForTitles, ' ') <> '' THEN knownForTitles END AS knownForTitles
+  FROM name_basics),
+people AS (
+  SELECT nconst, primaryName, birthYear,
+         CASE WHEN deathYear < birthYear THEN NULL ELSE deathYear END AS deathYear,
+         primaryProfession, knownForTitles
+  FROM (SELECT *, row_number() OVER (PARTITION BY nconst ORDER BY primaryName NULLS LAST,
+          birthYear NULLS LAST, deathYear NULLS LAST, primaryProfession NULLS LAST,
+          knownForTitles NULLS LAST) AS rn FROM n_blank) WHERE rn = 1),
+ratings AS (
+  SELECT tconst, averageRating, numVotes FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY averageRating NULLS LAST,
+      numVotes NULLS LAST) AS rn
+    FROM (SELECT CASE WHEN trim(tconst, ' ') <> '' THEN tconst END AS tconst, averageRating,
+                 numVotes FROM title_ratings))
+  WHERE rn = 1 AND averageRating BETWEEN 1 AND 10 AND tconst IN (SELECT tconst FROM titles)),
+crew AS (
+  SELECT tconst, directors, writers FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY directors NULLS LAST,
+      writers NULLS LAST) AS rn
+    FROM (SELECT CASE WHEN trim(tconst, ' ') <> '' THEN tconst END AS tconst,
+                 CASE WHEN trim(directors, ' ') <> '' THEN directors END AS directors,
+                 CASE WHEN trim(writers, ' ') <> '' THEN writers END AS writers FROM title_crew))
+  WHERE rn = 1 AND tconst IN (SELECT tconst FROM titles)),
+episodes AS (
+  SELECT tconst, parentTconst, seasonNumber, episodeNumber FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY parentTconst NULLS LAST,
+      seasonNumber NULLS LAST, episodeNumber NULLS LAST) AS rn
+    FROM (SELECT CASE WHEN trim(tconst, ' ') <> '' THEN tconst END AS tconst,
+                 CASE WHEN trim(parentTconst, ' ') <> '' THEN parentTconst END AS parentTconst,
+                 seasonNumber, episodeNumber FROM title_episode))
+  WHERE rn = 1 AND tconst IN (SELECT tconst FROM titles)
+    AND parentTconst IN (SELECT tconst FROM titles)),
+credits AS (
+  SELECT tconst, ordering, nconst, category, job, characters FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst, ordering ORDER BY nconst NULLS LAST,
+      category NULLS LAST, job NULLS LAST, characters NULLS LAST) AS rn
+    FROM (SELECT CASE WHEN trim(tconst, ' ') <> '' THEN tconst END AS tconst, ordering,
+                 CASE WHEN trim(nconst, ' ') <> '' THEN nconst END AS nconst,
+                 CASE WHEN trim(category, ' ') <> '' THEN category END AS category,
+                 CASE WHEN trim(job, ' ') <> '' THEN job END AS job,
+                 CASE WHEN trim(characters, ' ') <> '' THEN characters END AS characters
+          FROM title_principals))
+  WHERE rn = 1 AND tconst IN (SELECT tconst FROM titles)
+    AND nconst IN (SELECT nconst FROM people)),
+akas AS (
+  SELECT titleId, ordering, title, region, language, types, attributes, isOriginalTitle FROM (
+    SELECT *, row_number() OVER (PARTITION BY titleId, ordering ORDER BY title NULLS LAST,
+      region NULLS LAST, language NULLS LAST, types NULLS LAST, attributes NULLS LAST,
+      isOriginalTitle NULLS LAST) AS rn
+    FROM (SELECT CASE WHEN trim(titleId, ' ') <> '' THEN titleId END AS titleId, ordering,
+                 CASE WHEN trim(title, ' ') <> '' THEN title END AS title,
+                 CASE WHEN trim(region, ' ') <> '' THEN region END AS region,
+                 CASE WHEN trim(language, ' ') <> '' THEN language END AS language,
+                 CASE WHEN trim(types, ' ') <> '' THEN types END AS types,
+                 CASE WHEN trim(attributes, ' ') <> '' THEN attributes END AS attributes,
+                 isOriginalTitle FROM title_akas))
+  WHERE rn = 1 AND titleId IN (SELECT tconst FROM titles)),
+features AS (
+  SELECT * FROM titles WHERE titleType = 'movie' AND NOT coalesce(isAdult, false)
+    AND startYear IS NOT NULL AND runtimeMinutes > 40)
+"""
+
+CLEAN_TITLES_SQL = f"WITH {CLEANED_CATALOG_SQL} SELECT * FROM titles"
+CLEAN_RATINGS_SQL = f"WITH {CLEANED_CATALOG_SQL} SELECT * FROM ratings"
+CLEAN_CREDITS_SQL = f"WITH {CLEANED_CATALOG_SQL} SELECT * FROM credits"

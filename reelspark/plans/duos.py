@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators.pairs import pair_lift, pair_totals, pooled_effect
 from reelspark.operators.stats import bucket_counts, interpolated_quantile, pearson
-from reelspark.plans.catalog import Catalog
+from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import (
     ACTING,
     acting_credits,
@@ -230,3 +230,57 @@ def pairs_per_director_job(spark, data_dir: str) -> DataFrame:
 
 def lift_histogram_job(spark, data_dir: str) -> DataFrame:
     return lift_histogram(duo_lift_job(spark, data_dir))
+
+
+# Reference SQL (DuckDB, over the raw tables as views): a brute-force version that computes
+# each member's films apart by anti-joining the pair's joint films.
+
+DUO_LIFT_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+films AS (SELECT f.tconst, f.startYear AS year, r.averageRating AS rating
+          FROM features f JOIN ratings r USING (tconst) WHERE r.numVotes >= 1000),
+directed AS (SELECT DISTINCT c.tconst, d.id AS director
+             FROM crew c, unnest(string_split(c.directors, ',')) AS d(id)
+             WHERE d.id <> '' AND c.tconst IN (SELECT tconst FROM films)),
+acted AS (SELECT DISTINCT tconst, nconst AS actor FROM credits
+          WHERE category IN ('actor', 'actress') AND tconst IN (SELECT tconst FROM films)),
+joint AS (SELECT d.director, a.actor, f.tconst, f.rating, f.year
+          FROM directed d JOIN acted a USING (tconst) JOIN films f USING (tconst)
+          WHERE d.director <> a.actor),
+pairs AS (SELECT director, actor, count(*) AS n_films, min(year) AS first_year, max(year) AS last_year,
+                 avg(rating) AS duo_avg FROM joint GROUP BY ALL HAVING count(*) >= 3),
+d_other AS (SELECT p.director, p.actor, count(*) AS n, avg(f.rating) AS m
+            FROM pairs p JOIN directed d ON d.director = p.director JOIN films f ON f.tconst = d.tconst
+            WHERE NOT EXISTS (SELECT 1 FROM joint j WHERE j.director = p.director AND j.actor = p.actor
+                              AND j.tconst = d.tconst)
+            GROUP BY ALL),
+a_other AS (SELECT p.director, p.actor, count(*) AS n, avg(f.rating) AS m
+            FROM pairs p JOIN acted a ON a.actor = p.actor JOIN films f ON f.tconst = a.tconst
+            WHERE NOT EXISTS (SELECT 1 FROM joint j WHERE j.director = p.director AND j.actor = p.actor
+                              AND j.tconst = a.tconst)
+            GROUP BY ALL)
+SELECT p.director, p.actor, dn.primaryName AS director_name, an.primaryName AS actor_name,
+       p.n_films, p.first_year, p.last_year, p.duo_avg, d.m AS director_other_avg,
+       a.m AS actor_other_avg, (d.m + a.m) / 2 AS baseline, p.duo_avg - (d.m + a.m) / 2 AS lift
+FROM pairs p JOIN d_other d USING (director, actor) JOIN a_other a USING (director, actor)
+LEFT JOIN people dn ON dn.nconst = p.director LEFT JOIN people an ON an.nconst = p.actor
+WHERE d.n >= 2 AND a.n >= 2"""
+
+DUO_EFFECT_BY_DECADE_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+films AS (SELECT t.tconst, CAST(floor(t.startYear / 10) * 10 AS INTEGER) AS decade, r.averageRating AS rating
+          FROM titles t JOIN ratings r USING (tconst)
+          WHERE t.titleType = 'movie' AND t.startYear IS NOT NULL AND r.numVotes >= 1000),
+dirs AS (SELECT DISTINCT c.tconst, c.nconst AS director, f.decade, f.rating FROM credits c
+         JOIN films f USING (tconst) WHERE c.category = 'director'),
+acts AS (SELECT DISTINCT c.tconst, c.nconst AS actor, f.decade, f.rating FROM credits c
+         JOIN films f USING (tconst) WHERE c.category IN ('actor', 'actress')),
+dir_t AS (SELECT decade, director, count(*) AS n, sum(rating) AS s FROM dirs GROUP BY ALL),
+act_t AS (SELECT decade, actor, count(*) AS n, sum(rating) AS s FROM acts GROUP BY ALL),
+jt AS (SELECT d.decade, d.director, a.actor, count(*) AS n, sum(d.rating) AS s
+       FROM dirs d JOIN acts a ON a.tconst = d.tconst AND a.decade = d.decade GROUP BY ALL
+       HAVING count(*) >= 2),
+e AS (SELECT jt.decade, jt.n AS joint_n, jt.s / jt.n - (dir_t.s + act_t.s - 2 * jt.s) / (dir_t.n + act_t.n - 2 * jt.n) AS effect
+      FROM jt JOIN dir_t USING (decade, director) JOIN act_t USING (decade, actor)
+      WHERE dir_t.n + act_t.n - 2 * jt.n >= 2)
+SELECT decade, count(*) AS duos, avg(effect) AS mean_effect, quantile_disc(effect, 0.5) AS median_effect,
+       avg(CASE WHEN effect > 0 THEN 1.0 ELSE 0.0 END) AS share_positive, avg(joint_n) AS avg_joint_films
+FROM e GROUP BY decade"""

@@ -14,7 +14,7 @@ from reelspark.functions.sections import intro_section, plot_section
 from reelspark.operators.dedupe import dedupe_by_key
 from reelspark.operators.ranking import global_position, top_k_per_group
 from reelspark.operators.stats import interpolated_quantile
-from reelspark.plans.catalog import Catalog
+from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import explode_genres, feature_titles, rated_titles
 
 FIRST_YEAR, LAST_YEAR = 1980, 2025
@@ -353,3 +353,49 @@ def coverage_by_role_job(spark, data_dir: str) -> DataFrame:
 def text_length_stats_job(spark, data_dir: str) -> DataFrame:
     e = _Enrichment(spark, data_dir)
     return text_length_stats(e.films, e.people)
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+TOP_FILMS_PER_GROUP_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+rows AS (SELECT f.tconst, f.primaryTitle, f.startYear AS year,
+                unnest(string_split(f.genres, ',')) AS genre, r.averageRating, r.numVotes
+         FROM features f JOIN ratings r USING (tconst)
+         WHERE f.startYear BETWEEN 1980 AND 2025 AND f.genres IS NOT NULL)
+SELECT tconst, primaryTitle, year, genre, CAST(rank AS INTEGER) AS rank, averageRating, numVotes
+FROM (SELECT *, row_number() OVER (PARTITION BY year, genre ORDER BY numVotes DESC, tconst) AS rank
+      FROM rows) WHERE rank <= 10"""
+
+FILM_PEOPLE_SQL = f"""WITH sel AS ({TOP_FILMS_PER_GROUP_SQL}),
+{CLEANED_CATALOG_SQL},
+c AS (SELECT *, CASE WHEN category IN ('actor', 'actress', 'director') THEN 0 ELSE 1 END AS cls
+      FROM credits WHERE tconst IN (SELECT tconst FROM sel) AND nconst IS NOT NULL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tconst, nconst ORDER BY cls, ordering) AS r
+         FROM c) WHERE r = 1)
+SELECT tconst, nconst, category, ordering FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY cls, ordering) AS k FROM best) WHERE k <= 3"""
+
+LATEST_ARTICLE_LINKS_SQL = """
+SELECT id, article, retrieved_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY CAST(retrieved_at AS TIMESTAMP) DESC,
+                               article DESC NULLS LAST) AS rn
+  FROM article_links) WHERE rn = 1"""
+
+PENDING_ARTICLE_LOOKUPS_SQL = f"""WITH fp AS ({FILM_PEOPLE_SQL}),
+sel AS ({TOP_FILMS_PER_GROUP_SQL}),
+wanted AS (SELECT DISTINCT tconst AS id, 'film' AS kind FROM sel
+           UNION SELECT DISTINCT nconst, 'person' FROM fp),
+todo AS (SELECT * FROM wanted WHERE id NOT IN (SELECT id FROM article_links))
+SELECT id, kind, CAST((row_number() OVER (PARTITION BY kind ORDER BY id) - 1) // 200 AS BIGINT) AS batch
+FROM todo"""
+
+POPULAR_ENTITIES_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+tt AS (SELECT t.tconst, t.primaryTitle, t.startYear, r.numVotes FROM titles t JOIN ratings r USING (tconst)
+       WHERE t.titleType IN ('movie', 'tvSeries') ORDER BY r.numVotes DESC, t.tconst LIMIT 200),
+pp AS (SELECT c.nconst, count(*) AS n FROM credits c
+       WHERE c.category IN ('actor', 'actress', 'director') AND c.tconst IN (SELECT tconst FROM tt)
+         AND c.nconst IN (SELECT nconst FROM people)
+       GROUP BY c.nconst ORDER BY n DESC, c.nconst LIMIT 200)
+SELECT tconst AS imdb_id, 'title' AS kind, primaryTitle AS imdb_name, CAST(startYear AS VARCHAR) AS year FROM tt
+UNION ALL
+SELECT pp.nconst, 'person', p.primaryName, NULL FROM pp JOIN people p USING (nconst)"""

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    When none is configured and Spark runs in local mode (one machine, so a local folder is
+    shared by every task), a fresh temporary folder is registered; on a cluster an unset
+    checkpoint folder is an error, since a machine-local folder would not be shared.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "no shared output folder: pass one explicitly or set spark.checkpoint.dir"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelspark-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
