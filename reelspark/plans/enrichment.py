@@ -399,3 +399,50 @@ pp AS (SELECT c.nconst, count(*) AS n FROM credits c
 SELECT tconst AS imdb_id, 'title' AS kind, primaryTitle AS imdb_name, CAST(startYear AS VARCHAR) AS year FROM tt
 UNION ALL
 SELECT pp.nconst, 'person', p.primaryName, NULL FROM pp JOIN people p USING (nconst)"""
+
+_CLEAN_TEXT_SQL = ("nullif(trim(regexp_replace(regexp_replace({x}, '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), "
+                   "'\\[[0-9]+\\]', '', 'g'), ' '), '')")
+_HEADING_SQL = "'(?m)^==+(.+?)==+$'"
+
+PLOT_SECTION_SQL = f"""
+WITH p AS (SELECT id, retrieved_at, regexp_split_to_array(text, {_HEADING_SQL}) AS bodies,
+                  regexp_extract_all(text, {_HEADING_SQL}, 1) AS heads FROM page_texts),
+q AS (SELECT *, list_position(list_transform(heads, lambda h: lower(regexp_replace(h, '^\\s+|\\s+$', '', 'g'))
+                 IN ('plot', 'synopsis', 'plot summary', 'premise', 'story')), true) AS pos FROM p)
+SELECT id, retrieved_at, CASE WHEN pos > 0 THEN {_CLEAN_TEXT_SQL.format(x='bodies[pos + 1]')} END AS plot
+FROM q"""
+
+TEXTS_WITH_LINEAGE_SQL = f"""
+WITH lk AS ({LATEST_ARTICLE_LINKS_SQL}),
+pg AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+         CAST(retrieved_at AS TIMESTAMP) DESC, text NULLS LAST) AS rn FROM page_texts) WHERE rn = 1),
+s AS (SELECT pg.id, pg.source_url, pg.retrieved_at, regexp_split_to_array(pg.text, {_HEADING_SQL}) AS bodies,
+             regexp_extract_all(pg.text, {_HEADING_SQL}, 1) AS heads FROM pg),
+t AS (SELECT *, list_position(list_transform(heads, lambda h: lower(regexp_replace(h, '^\\s+|\\s+$', '', 'g'))
+                 IN ('plot', 'synopsis', 'plot summary', 'premise', 'story')), true) AS pos FROM s),
+j AS (SELECT lk.id, lk.article,
+             CASE WHEN starts_with(lk.id, 'tt') THEN
+                    CASE WHEN t.pos > 0 THEN {_CLEAN_TEXT_SQL.format(x='t.bodies[t.pos + 1]')} END
+                  ELSE {_CLEAN_TEXT_SQL.format(x='t.bodies[1]')} END AS text,
+             t.source_url, t.retrieved_at
+      FROM lk LEFT JOIN t ON t.id = lk.article)
+SELECT *, CASE WHEN article IS NULL THEN 'no English Wikipedia article'
+               WHEN text IS NULL THEN 'article found but no usable text' END AS note
+FROM j"""
+
+ENRICHED_FILMS_SQL = f"""
+WITH sel AS ({TOP_FILMS_PER_GROUP_SQL}), twl AS ({TEXTS_WITH_LINEAGE_SQL})
+SELECT s.tconst, s.primaryTitle, s.year, s.genre, s.rank, s.averageRating, s.numVotes,
+       t.text AS synopsis, t.source_url, t.retrieved_at,
+       CASE WHEN t.id IS NULL THEN 'not looked up yet'
+            WHEN t.article IS NULL THEN 'no English Wikipedia article'
+            WHEN t.text IS NULL THEN 'article found but no Plot section' END AS note
+FROM sel s LEFT JOIN twl t ON t.id = s.tconst"""
+
+ENRICHED_PEOPLE_SQL = f"""
+WITH fp AS ({FILM_PEOPLE_SQL}), twl AS ({TEXTS_WITH_LINEAGE_SQL}),
+{CLEANED_CATALOG_SQL}
+SELECT f.tconst, f.nconst, f.category, f.ordering, p.primaryName, p.birthYear, p.deathYear,
+       t.text AS biography, t.source_url, t.retrieved_at,
+       CASE WHEN t.id IS NULL THEN 'not looked up yet' ELSE t.note END AS note
+FROM fp f LEFT JOIN people p USING (nconst) LEFT JOIN twl t ON t.id = f.nconst"""
