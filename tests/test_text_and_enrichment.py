@@ -107,3 +107,40 @@ def test_candidate_page_names(spark):
         ("tt1", 3, "The_Film_(1979_TV_series)"), ("tt1", 4, "The_Film_(TV_series)"), ("tt1", 5, "The_Film"),
         ("tt2", 1, "Other_(film)"), ("tt2", 2, "Other_(TV_series)"), ("tt2", 3, "Other"),
     ]
+
+
+def test_page_summary_matching(spark):
+    from reelspark.plans import pages
+
+    ents = spark.createDataFrame(
+        [("tt1", "title", "Alien", "1979"), ("nm1", "person", "Jane Roe", None),
+         ("tt2", "title", "Nothing", None)],
+        "imdb_id string, kind string, imdb_name string, year string")
+    # Made-up page summaries for the test.
+    rows = [("Alien_(film)", "standard", "Alien (film)", "1979 science fiction horror film",
+             "Alien is a 1979 film.", "1", "2026-01-01T00:00:00Z", "https://x/wiki/Alien_(film)", "t"),
+            ("Alien_(1979_film)", "disambiguation", "Alien", "may refer to", "", None, None, None, "t"),
+            ("Jane_Roe", "standard", "Jane Roe", "A river", "Water.", None, None, None, "t")]
+    summaries = spark.createDataFrame(rows, pages.PAGE_SUMMARY)
+    cands = enrichment.candidate_page_names(ents)
+    got = {r.imdb_id: (r.status, r.source_url, r.revision)
+           for r in pages.match_page_summaries(ents, cands, summaries).collect()}
+    assert got == {"tt1": ("ok", "https://x/wiki/Alien_(film)", "1"),
+                   "nm1": ("not_found", None, None), "tt2": ("not_found", None, None)}
+
+
+def test_page_responses_map_back_through_two_hops(spark):
+    from reelspark.plans import pages
+
+    resp = {"query": {"normalized": [{"from": "alien_(film)", "to": "Alien (film)"}],
+                      "redirects": [{"from": "Alien (film)", "to": "Alien (1979 film)"}],
+                      "pages": [{"title": "Alien (1979 film)", "extract": "Intro\n== Plot ==\nShip."},
+                                {"title": "Odd/Name*~", "extract": None}]}}
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("response", pages.PAGE_RESPONSE),
+                           T.StructField("retrieved_at", T.StringType())])
+    df = spark.createDataFrame([(resp, "2026-01-01")], schema)
+    got = {r.id: (r.text, r.source_url) for r in pages.resolve_page_titles(df, "https://x/wiki/", plots=True).collect()}
+    assert got["alien_(film)"] == ("Ship.", "https://x/wiki/Alien_%281979_film%29")
+    assert got["Odd/Name*~"] == (None, "https://x/wiki/Odd/Name%2A~")
