@@ -17,7 +17,6 @@ Missing values are never imputed. Cleaning a cleaned catalogue changes nothing.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -94,16 +93,11 @@ class Catalog:
 
     ``raw`` tables are read on first use under their fixed schemas. Cleaned tables are lazy
     plans over them unless ``cleaned`` frames were supplied (for instance read back from a
-    written cleaned layer), in which case those are used as they are.
-
-    ``Catalog.open`` shares one catalogue per session and folder: its cleaned tables are
-    persisted (memory, spilling to disk) on first use, so a session answering many questions
-    cleans each table once, as a stored cleaned layer would. Lost cached blocks are recomputed
-    from their lineage. Pass ``shared=False`` for a private, unpersisted catalogue.
+    written cleaned layer, see ``plans.staging.clean_catalog``), in which case those are used as
+    they are. With ``persist`` the cleaned plans are persisted (memory, spilling to disk) on
+    first use, for callers answering many questions in one session.
     """
 
-    _shared: dict[tuple[int, str], Catalog] = {}
-
     def __init__(self, spark: SparkSession, root: str | None = None,
                  tables: dict[str, DataFrame] | None = None,
                  cleaned: dict[str, DataFrame] | None = None, persist: bool = False):
@@ -114,21 +108,8 @@ class Catalog:
         self._persist = persist
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, shared: bool = True) -> Catalog:
-        if not shared:
-            return cls(spark, root)
-        key = (id(spark), os.path.normpath(root))
-        if key not in cls._shared:
-            cls._shared[key] = cls(spark, root, persist=True)
-        return cls._shared[key]
-
-    def release(self) -> None:
-        """Drop the persisted cleaned tables of this catalogue."""
-        for df in self._clean.values():
-            df.unpersist()
-        self._clean.clear()
-        for k in [k for k, v in Catalog._shared.items() if v is self]:
-            del Catalog._shared[k]
+    def open(cls, spark: SparkSession, root: str, persist: bool = False) -> Catalog:
+        return cls(spark, root, persist=persist)
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators.quality import duplicate_key_count, null_profile, orphan_count
 from reelspark.plans.catalog import CATALOG_KEYS, CLEANING_ORDER, Catalog
+from reelspark.sources.catalog import CATALOG_SCHEMAS
 
 # Start years after this are future-dated.
 LAST_VALID_YEAR = 2026
@@ -141,3 +142,78 @@ def clean_credits_job(spark, data_dir: str) -> DataFrame:
 
 def clean_ratings_job(spark, data_dir: str) -> DataFrame:
     return Catalog.open(spark, data_dir).ratings
+
+
+# Reference SQL (DuckDB, over the raw tables as views).
+
+def _profile_sql() -> str:
+    parts = []
+    for table, schema in CATALOG_SCHEMAS.items():
+        for f in schema.fields:
+            t = f.dataType.simpleString()
+            empty = (f"count(*) FILTER (WHERE trim({f.name}, ' ') = '')" if t == "string" else "0")
+            parts.append(
+                f"SELECT '{table}' AS \"table\", '{f.name}' AS \"column\", '{t}' AS type, count(*) AS rows, "
+                f"count(*) - count({f.name}) AS null_count, {empty} AS empty_count FROM {table}")
+    body = "\nUNION ALL ".join(parts)
+    return f"""WITH p AS ({body})
+SELECT "table", "column", type, rows, null_count, CAST(empty_count AS BIGINT) AS empty_count,
+       CASE WHEN rows > 0 THEN 100.0 * null_count / rows END AS null_pct,
+       CASE WHEN rows > 0 THEN 100.0 * empty_count / rows END AS empty_pct,
+       CASE WHEN rows > 0 THEN 100.0 * (null_count + empty_count) / rows END AS missing_pct
+FROM p"""
+
+
+NULL_PROFILE_SQL = _profile_sql()
+
+QUALITY_REPORT_SQL = """
+WITH orphan(tbl, issue, n) AS (
+  SELECT 'title_akas', 'titleId missing in title_basics', count(DISTINCT titleId) FROM title_akas
+    WHERE titleId IS NOT NULL AND titleId NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_crew', 'tconst missing in title_basics', count(DISTINCT tconst) FROM title_crew
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_episode', 'tconst missing in title_basics', count(DISTINCT tconst) FROM title_episode
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_episode', 'parentTconst missing in title_basics', count(DISTINCT parentTconst)
+    FROM title_episode WHERE parentTconst IS NOT NULL
+    AND parentTconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_principals', 'tconst missing in title_basics', count(DISTINCT tconst) FROM title_principals
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_ratings', 'tconst missing in title_basics', count(DISTINCT tconst) FROM title_ratings
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+  UNION ALL SELECT 'title_principals', 'nconst missing in name_basics', count(DISTINCT nconst) FROM title_principals
+    WHERE nconst IS NOT NULL AND nconst NOT IN (SELECT nconst FROM name_basics WHERE nconst IS NOT NULL)
+  UNION ALL SELECT 'title_crew', 'directors ids missing in name_basics', count(DISTINCT id)
+    FROM (SELECT unnest(string_split(directors, ',')) AS id FROM title_crew) WHERE id <> ''
+    AND id NOT IN (SELECT nconst FROM name_basics WHERE nconst IS NOT NULL)
+  UNION ALL SELECT 'title_crew', 'writers ids missing in name_basics', count(DISTINCT id)
+    FROM (SELECT unnest(string_split(writers, ',')) AS id FROM title_crew) WHERE id <> ''
+    AND id NOT IN (SELECT nconst FROM name_basics WHERE nconst IS NOT NULL)
+  UNION ALL SELECT 'name_basics', 'knownForTitles missing in title_basics', count(DISTINCT id)
+    FROM (SELECT unnest(string_split(knownForTitles, ',')) AS id FROM name_basics) WHERE id <> ''
+    AND id NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)),
+dup(tbl, issue, n) AS (
+  SELECT 'title_basics', 'duplicate key tconst', count(*) - count(DISTINCT row(tconst)) FROM title_basics
+  UNION ALL SELECT 'name_basics', 'duplicate key nconst', count(*) - count(DISTINCT row(nconst)) FROM name_basics
+  UNION ALL SELECT 'title_ratings', 'duplicate key tconst', count(*) - count(DISTINCT row(tconst)) FROM title_ratings
+  UNION ALL SELECT 'title_crew', 'duplicate key tconst', count(*) - count(DISTINCT row(tconst)) FROM title_crew
+  UNION ALL SELECT 'title_episode', 'duplicate key tconst', count(*) - count(DISTINCT row(tconst)) FROM title_episode
+  UNION ALL SELECT 'title_principals', 'duplicate key tconst,ordering',
+    count(*) - count(DISTINCT row(tconst, ordering)) FROM title_principals
+  UNION ALL SELECT 'title_akas', 'duplicate key titleId,ordering',
+    count(*) - count(DISTINCT row(titleId, ordering)) FROM title_akas),
+rule(tbl, issue, n, detail) AS (
+  SELECT 'title_basics', 'endYear < startYear', count(*) FILTER (WHERE endYear < startYear), '' FROM title_basics
+  UNION ALL SELECT 'title_basics', 'runtimeMinutes <= 0 or > 1000',
+    count(*) FILTER (WHERE runtimeMinutes <= 0 OR runtimeMinutes > 1000), '' FROM title_basics
+  UNION ALL SELECT 'title_basics', 'startYear > 2026', count(*) FILTER (WHERE startYear > 2026),
+    'future-dated titles' FROM title_basics
+  UNION ALL SELECT 'name_basics', 'deathYear < birthYear', count(*) FILTER (WHERE deathYear < birthYear), ''
+    FROM name_basics
+  UNION ALL SELECT 'title_ratings', 'averageRating outside [1,10]',
+    count(*) FILTER (WHERE averageRating < 1 OR averageRating > 10), '' FROM title_ratings
+  UNION ALL SELECT 'title_principals', 'ordering is null', count(*) FILTER (WHERE ordering IS NULL), ''
+    FROM title_principals)
+SELECT tbl AS "table", issue, CAST(n AS BIGINT) AS count, 'distinct orphan ids' AS detail FROM orphan
+UNION ALL SELECT tbl, issue, CAST(n AS BIGINT), '' FROM dup
+UNION ALL SELECT tbl, issue, CAST(n AS BIGINT), detail FROM rule"""
