@@ -17,7 +17,6 @@ Missing values are never imputed. Cleaning a cleaned catalogue changes nothing.
 
 from __future__ import annotations
 
-from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -129,36 +128,36 @@ class Catalog:
             self._clean[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
         return self._clean[name]
 
-    @cached_property
+    @property
     def titles(self) -> DataFrame:
         return self._cleaned("title_basics", lambda: clean_titles(self.raw("title_basics")))
 
-    @cached_property
+    @property
     def people(self) -> DataFrame:
         return self._cleaned("name_basics", lambda: clean_people(self.raw("name_basics")))
 
-    @cached_property
+    @property
     def ratings(self) -> DataFrame:
         return self._cleaned("title_ratings",
                              lambda: clean_ratings(self.raw("title_ratings"), self.titles))
 
-    @cached_property
+    @property
     def crew(self) -> DataFrame:
         return self._cleaned("title_crew", lambda: clean_crew(self.raw("title_crew"), self.titles))
 
-    @cached_property
+    @property
     def episodes(self) -> DataFrame:
         return self._cleaned("title_episode",
                              lambda: clean_episodes(self.raw("title_episode"), self.titles))
 
-    @cached_property
+    @property
     def credits(self) -> DataFrame:
         return self._cleaned(
             "title_principals",
             lambda: clean_credits(self.raw("title_principals"), self.titles, self.people),
         )
 
-    @cached_property
+    @property
     def akas(self) -> DataFrame:
         return self._cleaned("title_akas", lambda: clean_akas(self.raw("title_akas"), self.titles))
 
