@@ -37,18 +37,19 @@ def pair_totals(a: DataFrame, b: DataFrame, films: DataFrame, a_col: str, b_col:
     if min_member_films:
         ta = ta.where(F.col("a_n") >= min_member_films)
         tb = tb.where(F.col("b_n") >= min_member_films)
-        fa = fa.join(ta.select(*group, a_col), [*group, a_col], "left_semi")
-        fb = fb.join(tb.select(*group, b_col), [*group, b_col], "left_semi")
-    joint = fa.join(fb.select("tconst", *group, b_col), ["tconst", *group])
+    # Member totals ride along the credit rows (an inner join also prunes members who cannot
+    # qualify), so the pair aggregate carries them and no second join with the totals is needed.
+    fa = fa.join(ta, [*group, a_col])
+    fb = fb.select("tconst", *group, b_col).join(tb, [*group, b_col])
+    joint = fa.join(fb, ["tconst", *group])
     if not allow_self:
         joint = joint.where(F.col(a_col) != F.col(b_col))
-    pairs = joint.groupBy(*group, a_col, b_col).agg(
+    return joint.groupBy(*group, a_col, b_col, "a_n", "a_sum", "b_n", "b_sum").agg(
         F.count(F.lit(1)).alias("j_n"),
         F.sum(F.col("rating").cast(RATING)).alias("j_sum"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     ).where(F.col("j_n") >= min_joint)
-    return pairs.join(ta, [*group, a_col]).join(tb, [*group, b_col])
 
 
 def pair_lift(totals: DataFrame, min_others: int = 2) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelspark.operators.pairs import pair_lift, pair_totals, pooled_effect
 from reelspark.operators.stats import bucket_counts, interpolated_quantile, pearson
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
+from reelspark.sources.sinks import scratch_dir, store
 from reelspark.plans.populations import (
     ACTING,
     acting_credits,
@@ -142,13 +143,15 @@ def lift_by_baseline_quartile(duos: DataFrame) -> DataFrame:
         interpolated_quantile("baseline", 0.5), interpolated_quantile("baseline", 0.75),
         F.max("baseline"),
     )).scalar()
-    e = [F.get(edges, i) for i in range(5)]
+    # The subquery is attached once as a column, so the plan holds one copy of it.
+    rows = duos.select("baseline", "lift", edges.alias("__e"))
+    e = [F.get("__e", i) for i in range(5)]
     b = F.col("baseline")
     quartile = (F.when((b >= e[0]) & (b <= e[1]), 1).when((b > e[1]) & (b <= e[2]), 2)
                 .when((b > e[2]) & (b <= e[3]), 3).when((b > e[3]) & (b <= e[4]), 4))
-    low = F.get(edges, quartile - 1)
-    high = F.get(edges, quartile)
-    binned = duos.select(quartile.alias("baseline_quartile"), low.alias("low"), high.alias("high"), "lift")
+    binned = rows.select(quartile.alias("baseline_quartile"), "__e", "lift").select(
+        "baseline_quartile", F.get("__e", F.col("baseline_quartile") - 1).alias("low"),
+        F.get("__e", F.col("baseline_quartile")).alias("high"), "lift")
     return (binned.where(F.col("baseline_quartile").isNotNull())
             .groupBy("baseline_quartile", "low", "high")
             .agg(F.count(F.lit(1)).alias("pairs"), F.avg("lift").alias("lift")))
@@ -185,18 +188,33 @@ def lift_histogram(duos: DataFrame) -> DataFrame:
 
 # Jobs over a catalogue folder.
 
-def duo_lift_job(spark, data_dir: str) -> DataFrame:
+def _pairs(spark, data_dir: str) -> DataFrame:
     c = Catalog.open(spark, data_dir)
     return duo_lift(c.titles, c.crew, c.credits, c.ratings, c.people)
 
 
+def duo_lift_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pair table and its by-size summary; return the stored pairs."""
+    out = out_dir or scratch_dir(spark, "duos")
+    pairs = store(_pairs(spark, data_dir), f"{out}/duo_lift")
+    store(duo_lift_by_size(pairs), f"{out}/duo_lift_by_size")
+    return pairs
+
+
 def duo_lift_by_size_job(spark, data_dir: str) -> DataFrame:
-    return duo_lift_by_size(duo_lift_job(spark, data_dir))
+    return duo_lift_by_size(_pairs(spark, data_dir))
 
 
-def duo_effect_by_decade_job(spark, data_dir: str) -> DataFrame:
+def duo_effects_run(spark, data_dir: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write the per-decade and per-genre effect summaries; return both stored tables."""
+    out = out_dir or scratch_dir(spark, "duo-effects")
     c = Catalog.open(spark, data_dir)
-    return duo_effect_summary(duo_effects(c.titles, c.credits, c.ratings, "decade"), "decade")
+    return {by: store(duo_effect_summary(duo_effects(c.titles, c.credits, c.ratings, by), by),
+                      f"{out}/duo_effect_by_{by}") for by in ("decade", "genre")}
+
+
+def duo_effect_by_decade_job(spark, data_dir: str) -> DataFrame:
+    return duo_effects_run(spark, data_dir)["decade"]
 
 
 def duo_effect_by_genre_job(spark, data_dir: str) -> DataFrame:
@@ -205,31 +223,31 @@ def duo_effect_by_genre_job(spark, data_dir: str) -> DataFrame:
 
 
 def lift_significance_job(spark, data_dir: str) -> DataFrame:
-    return lift_significance(duo_lift_job(spark, data_dir))
+    return lift_significance(_pairs(spark, data_dir))
 
 
 def lift_diagnostics_job(spark, data_dir: str) -> DataFrame:
-    return lift_diagnostics(duo_lift_job(spark, data_dir))
+    return lift_diagnostics(_pairs(spark, data_dir))
 
 
 def lift_by_baseline_quartile_job(spark, data_dir: str) -> DataFrame:
-    return lift_by_baseline_quartile(duo_lift_job(spark, data_dir))
+    return lift_by_baseline_quartile(_pairs(spark, data_dir))
 
 
 def lift_by_decade_job(spark, data_dir: str) -> DataFrame:
-    return lift_by_decade(duo_lift_job(spark, data_dir))
+    return lift_by_decade(_pairs(spark, data_dir))
 
 
 def extreme_pairs_job(spark, data_dir: str) -> DataFrame:
-    return extreme_pairs(duo_lift_job(spark, data_dir))
+    return extreme_pairs(_pairs(spark, data_dir))
 
 
 def pairs_per_director_job(spark, data_dir: str) -> DataFrame:
-    return pairs_per_director(duo_lift_job(spark, data_dir))
+    return pairs_per_director(_pairs(spark, data_dir))
 
 
 def lift_histogram_job(spark, data_dir: str) -> DataFrame:
-    return lift_histogram(duo_lift_job(spark, data_dir))
+    return lift_histogram(_pairs(spark, data_dir))
 
 
 # Reference SQL (DuckDB, over the raw tables as views): a brute-force version that computes

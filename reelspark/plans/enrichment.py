@@ -16,6 +16,7 @@ from reelspark.operators.ranking import global_position, top_k_per_group
 from reelspark.operators.stats import interpolated_quantile
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import explode_genres, feature_titles, rated_titles
+from reelspark.sources.sinks import scratch_dir, store
 
 FIRST_YEAR, LAST_YEAR = 1980, 2025
 NOT_LOOKED_UP = "not looked up yet"
@@ -278,8 +279,13 @@ class _Enrichment:
         return enriched_people(self.leads, self.c.people, self.texts)
 
 
-def top_films_per_group_job(spark, data_dir: str) -> DataFrame:
-    return _Enrichment(spark, data_dir).selected
+def top_films_per_group_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Select films and their lead people, write both tables, return the stored films."""
+    out = out_dir or scratch_dir(spark, "selection")
+    e = _Enrichment(spark, data_dir)
+    films = store(e.selected, f"{out}/selected_films")
+    store(film_people(films, e.c.credits), f"{out}/selected_people")
+    return films
 
 
 def film_people_job(spark, data_dir: str) -> DataFrame:
@@ -312,12 +318,16 @@ def texts_with_lineage_job(spark, data_dir: str) -> DataFrame:
     return _Enrichment(spark, data_dir).texts
 
 
-def enriched_films_job(spark, data_dir: str) -> DataFrame:
-    return _Enrichment(spark, data_dir).films
+def enriched_films_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched films table (overwriting) and return it."""
+    out = out_dir or scratch_dir(spark, "enrichment")
+    return store(_Enrichment(spark, data_dir).films, f"{out}/enriched_films")
 
 
-def enriched_people_job(spark, data_dir: str) -> DataFrame:
-    return _Enrichment(spark, data_dir).people
+def enriched_people_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched people table (overwriting) and return it."""
+    out = out_dir or scratch_dir(spark, "enrichment")
+    return store(_Enrichment(spark, data_dir).people, f"{out}/enriched_people")
 
 
 def films_coverage_job(spark, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelspark.operators.quality import duplicate_key_count, null_profile, orphan_count
 from reelspark.plans.catalog import CATALOG_KEYS, CLEANING_ORDER, Catalog
 from reelspark.sources.catalog import CATALOG_SCHEMAS
+from reelspark.sources.sinks import scratch_dir, store
 
 # Start years after this are future-dated.
 LAST_VALID_YEAR = 2026
@@ -112,16 +113,20 @@ def future_titles_kept(titles: DataFrame, last_year: int = LAST_VALID_YEAR) -> D
 
 # Jobs over a catalogue folder.
 
-def null_profile_job(spark, data_dir: str) -> DataFrame:
-    return catalog_profile(Catalog.open(spark, data_dir))
+def null_profile_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the column profile as a result table and return it."""
+    out = out_dir or scratch_dir(spark, "quality")
+    return store(catalog_profile(Catalog.open(spark, data_dir)), f"{out}/null_profile")
 
 
 def top_missing_columns_job(spark, data_dir: str) -> DataFrame:
-    return top_missing_columns(null_profile_job(spark, data_dir))
+    return top_missing_columns(catalog_profile(Catalog.open(spark, data_dir)))
 
 
-def quality_report_job(spark, data_dir: str) -> DataFrame:
-    return quality_report(Catalog.open(spark, data_dir))
+def quality_report_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run all 23 checks as one report, write it as a result table and return it."""
+    out = out_dir or scratch_dir(spark, "quality")
+    return store(quality_report(Catalog.open(spark, data_dir)), f"{out}/quality_report")
 
 
 def values_nulled_audit_job(spark, data_dir: str) -> DataFrame:

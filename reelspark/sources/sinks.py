@@ -46,3 +46,13 @@ def write_result_csv(df: DataFrame, path: str, limit: int | None = None,
     if single_file:
         df = df.coalesce(1)
     df.write.mode("overwrite").option("header", "true").csv(path)
+
+
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing earlier copies) and return the stored table.
+
+    Reading the table back cuts the lineage, so later steps start from storage rather than
+    recomputing the plan, and a lost executor costs a re-read instead of a recomputation.
+    """
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
