@@ -302,3 +302,21 @@ e AS (SELECT jt.decade, jt.n AS joint_n, jt.s / jt.n - (dir_t.s + act_t.s - 2 *
 SELECT decade, count(*) AS duos, avg(effect) AS mean_effect, quantile_disc(effect, 0.5) AS median_effect,
        avg(CASE WHEN effect > 0 THEN 1.0 ELSE 0.0 END) AS share_positive, avg(joint_n) AS avg_joint_films
 FROM e GROUP BY decade"""
+
+LIFT_SIGNIFICANCE_SQL = f"""WITH d AS ({DUO_LIFT_SQL})
+SELECT count(*) AS pairs, count(DISTINCT director) AS directors, count(DISTINCT actor) AS actors,
+       avg(lift) AS mean_lift, avg(lift) - 1.96 * stddev_samp(lift) / sqrt(count(*)) AS ci_low,
+       avg(lift) + 1.96 * stddev_samp(lift) / sqrt(count(*)) AS ci_high,
+       count(*) FILTER (WHERE lift > 0) AS positive, count(*) FILTER (WHERE lift < 0) AS negative,
+       count(*) FILTER (WHERE lift = 0) AS zero,
+       CASE WHEN count(*) FILTER (WHERE lift <> 0) > 0 THEN
+         (count(*) FILTER (WHERE lift > 0) - count(*) FILTER (WHERE lift < 0))
+         / sqrt(count(*) FILTER (WHERE lift <> 0)) END AS sign_z
+FROM d"""
+
+DUO_LIFT_BY_SIZE_SQL = f"""WITH d AS ({DUO_LIFT_SQL}),
+b AS (SELECT *, CASE WHEN n_films = 3 THEN '3' WHEN n_films BETWEEN 4 AND 5 THEN '4-5' ELSE '6+' END AS s FROM d)
+SELECT s AS films_together, count(*) AS n_duos, avg(duo_avg) AS avg_duo_rating,
+       avg(baseline) AS avg_baseline, avg(lift) AS avg_lift, quantile_disc(lift, 0.5) AS median_lift,
+       100.0 * avg(CASE WHEN lift > 0 THEN 1.0 ELSE 0.0 END) AS pct_duos_better
+FROM b GROUP BY s"""
