@@ -206,3 +206,52 @@ def test_multilingual_actress(spark):
     resolved = languages.original_language(films, c.akas)
     out = languages.multilingual_actors(films, resolved, c.credits, c.people).collect()
     assert [(r.languages, r.examples) for r in out] == [("en,fr", "One [en] | Un [fr]")]
+
+
+def _pair_rows(spark, n=41, seed=5):
+    import random
+
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(n):
+        base = round(rnd.uniform(4, 8), 1) if i % 7 else 6.0  # repeated baselines share a bin
+        lift = round(rnd.uniform(-2, 2), 2) if i % 11 else 0.0
+        rows.append((f"nm{i % 5}", f"nm{100 + i}", f"D{i % 5}", None, 3 + i % 5, 1990 + i, 2000 + i,
+                     base + lift, base + 0.1, base - 0.1, base, lift))
+    cols = ("director string, actor string, director_name string, actor_name string, n_films long, "
+            "first_year int, last_year int, duo_avg double, director_other_avg double, "
+            "actor_other_avg double, baseline double, lift double")
+    return spark.createDataFrame(rows, cols)
+
+
+def test_pair_reports_against_brute_force(spark):
+    import numpy as np
+
+    pairs = _pair_rows(spark)
+    p = pairs.toPandas()
+    b, lift = p.baseline.to_numpy(), p.lift.to_numpy()
+    e = [b.min(), *np.percentile(b, [25, 50, 75]), b.max()]
+    want = {}
+    for q in range(1, 5):
+        m = ((b >= e[q - 1]) if q == 1 else (b > e[q - 1])) & (b <= e[q])
+        if m.any():
+            want[q] = (int(m.sum()), round(float(lift[m].mean()), 9))
+    got = {r.baseline_quartile: (r.pairs, round(r.lift, 9))
+           for r in duos.lift_by_baseline_quartile(pairs).collect()}
+    assert got == want
+    edges = [-10, -1, -0.5, 0, 0.5, 1, 10]
+    hist = [r.duos for r in duos.lift_histogram(pairs).orderBy("bin_order").collect()]
+    assert hist == [int(((lift >= a) & (lift < c)).sum()) for a, c in zip(edges[:-1], edges[1:])]
+    sig = duos.lift_significance(pairs).collect()[0]
+    pos, neg = int((lift > 0).sum()), int((lift < 0).sum())
+    assert (sig.positive, sig.negative, sig.zero) == (pos, neg, int((lift == 0).sum()))
+    assert sig.sign_z == pytest.approx((pos - neg) / np.sqrt(pos + neg))
+    half = 1.96 * lift.std(ddof=1) / np.sqrt(len(lift))
+    assert sig.ci_low == pytest.approx(lift.mean() - half)
+    diag = duos.lift_diagnostics(pairs).collect()[0]
+    assert diag.corr_lift_baseline == pytest.approx(np.corrcoef(lift, b)[0, 1])
+    top = duos.pairs_per_director(pairs).collect()
+    assert [r.duos for r in top] == sorted(p.groupby("director").size().tolist(), reverse=True)[:5]
+    ext = duos.extreme_pairs(pairs).collect()
+    high = sorted(p[p.n_films >= 5].itertuples(), key=lambda r: (-r.lift, r.director, r.actor))[:10]
+    assert [r.actor for r in ext if r.side == "highest"] == [r.actor for r in high]
