@@ -58,6 +58,7 @@ def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
 
 
 def early_peak_summary(careers: DataFrame) -> DataFrame:
+    """One row: careers, medians of films, span and drop (interpolated), careers peaking in their first year."""
     return careers.agg(
         F.count(F.lit(1)).alias("careers"),
         F.median("n_movies").alias("median_movies"),
@@ -68,6 +69,7 @@ def early_peak_summary(careers: DataFrame) -> DataFrame:
 
 
 def rating_drop_histogram(careers: DataFrame) -> DataFrame:
+    """Careers per rating-drop bin (0-0.25 including 0, then right-closed), empty bins at 0."""
     return bucket_counts(careers, "rating_drop", [0, 0.25, 0.5, 1, 2, 10],
                          ["0-0.25", "0.25-0.5", "0.5-1", "1-2", "2-10"], "people", "drop",
                          include_lowest=True)

@@ -48,6 +48,7 @@ def one_row_per_key(df: DataFrame, table: str) -> DataFrame:
 
 
 def clean_titles(titles: DataFrame) -> DataFrame:
+    """Cleaned titles: blanks nulled, one row per tconst, impossible runtimes and end years nulled."""
     t = one_row_per_key(titles, "title_basics")
     return t.withColumns({
         "runtimeMinutes": null_outside_range("runtimeMinutes", RUNTIME_LOW, RUNTIME_HIGH),
@@ -56,6 +57,7 @@ def clean_titles(titles: DataFrame) -> DataFrame:
 
 
 def clean_people(people: DataFrame) -> DataFrame:
+    """Cleaned people: blanks nulled, one row per nconst, a death year before the birth year nulled."""
     p = one_row_per_key(people, "name_basics")
     return p.withColumn("deathYear", null_if_before("deathYear", "birthYear"))
 
@@ -68,22 +70,26 @@ def clean_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def clean_crew(crew: DataFrame, titles: DataFrame) -> DataFrame:
+    """Cleaned crew rows of known titles, one per tconst; the id lists are left as they are."""
     return drop_orphans(one_row_per_key(crew, "title_crew"), "tconst", titles)
 
 
 def clean_episodes(episodes: DataFrame, titles: DataFrame) -> DataFrame:
+    """Cleaned episodes whose own id and parent id are both known titles."""
     e = one_row_per_key(episodes, "title_episode")
     e = drop_orphans(e, "tconst", titles)
     return drop_orphans(e, "parentTconst", titles, "tconst")
 
 
 def clean_credits(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
+    """Cleaned credits: one row per (tconst, ordering), for known titles and known people."""
     c = one_row_per_key(credits, "title_principals")
     c = drop_orphans(c, "tconst", titles)
     return drop_orphans(c, "nconst", people)
 
 
 def clean_akas(akas: DataFrame, titles: DataFrame) -> DataFrame:
+    """Cleaned alternate titles: one row per (titleId, ordering), for known titles."""
     return drop_orphans(one_row_per_key(akas, "title_akas"), "titleId", titles, "tconst")
 
 

@@ -50,11 +50,13 @@ def duo_lift(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: Da
 
 
 def size_bucket(n: str = "n_films") -> F.Column:
+    """Joint-film-count bucket of a pair: '3', '4-5' or '6+'."""
     return (F.when(F.col(n) == 3, "3").when(F.col(n).between(4, 5), "4-5")
             .when(F.col(n) >= 6, "6+"))
 
 
 def duo_lift_by_size(duos: DataFrame) -> DataFrame:
+    """Per joint-film bucket: pairs, mean ratings, mean and median lift, percent with positive lift."""
     return duos.groupBy(size_bucket().alias("films_together")).agg(
         F.count(F.lit(1)).alias("n_duos"),
         F.avg("duo_avg").alias("avg_duo_rating"),
@@ -94,6 +96,7 @@ def duo_effects(titles: DataFrame, credits: DataFrame, ratings: DataFrame, by: s
 
 
 def duo_effect_summary(effects: DataFrame, by: str) -> DataFrame:
+    """Per group: pairs, mean and median effect, share of positive effects, mean joint films."""
     return effects.groupBy(by).agg(
         F.count(F.lit(1)).alias("duos"),
         F.avg("effect").alias("mean_effect"),
@@ -104,6 +107,7 @@ def duo_effect_summary(effects: DataFrame, by: str) -> DataFrame:
 
 
 def lift_significance(duos: DataFrame, z: float = 1.96) -> DataFrame:
+    """Pair and member counts, mean lift with a 95% interval, signs and the sign-test statistic."""
     n = F.count(F.lit(1))
     s = F.stddev_samp("lift")
     half = z * s / F.sqrt(n)
@@ -122,6 +126,7 @@ def lift_significance(duos: DataFrame, z: float = 1.96) -> DataFrame:
 
 
 def lift_diagnostics(duos: DataFrame) -> DataFrame:
+    """Shares above or below both apart averages, large lifts, and correlations of lift."""
     d, a1, a2 = F.col("duo_avg"), F.col("director_other_avg"), F.col("actor_other_avg")
 
     def pct(cond):
@@ -158,6 +163,7 @@ def lift_by_baseline_quartile(duos: DataFrame) -> DataFrame:
 
 
 def lift_by_decade(duos: DataFrame, min_pairs: int = 30) -> DataFrame:
+    """Per decade of the first joint film, with enough pairs: pairs, mean lift, percent positive."""
     decade = (F.floor(F.col("first_year") / 10) * 10).cast("int")
     return duos.groupBy(decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("duos"),
@@ -167,6 +173,7 @@ def lift_by_decade(duos: DataFrame, min_pairs: int = 30) -> DataFrame:
 
 
 def extreme_pairs(duos: DataFrame, min_films: int = 5, k: int = 10) -> DataFrame:
+    """The k highest and k lowest lifts among pairs with enough joint films, with their decade."""
     big = duos.where(F.col("n_films") >= min_films)
     hi = big.orderBy(F.col("lift").desc(), "director", "actor").limit(k).withColumn("side", F.lit("highest"))
     lo = big.orderBy(F.col("lift").asc(), "director", "actor").limit(k).withColumn("side", F.lit("lowest"))
@@ -175,12 +182,14 @@ def extreme_pairs(duos: DataFrame, min_films: int = 5, k: int = 10) -> DataFrame
 
 
 def pairs_per_director(duos: DataFrame, k: int = 5) -> DataFrame:
+    """The k directors with the most qualifying pairs (ties by id)."""
     per = duos.groupBy("director").agg(
         F.count(F.lit(1)).alias("duos"), F.max("director_name").alias("director_name"))
     return per.orderBy(F.col("duos").desc(), "director").limit(k).select("director", "director_name", "duos")
 
 
 def lift_histogram(duos: DataFrame) -> DataFrame:
+    """Pairs per left-closed lift bin from -10 to 10, empty bins at 0."""
     return bucket_counts(duos, "lift", [-10, -1, -0.5, 0, 0.5, 1, 10],
                          ["-10 to -1", "-1 to -0.5", "-0.5 to 0", "0 to 0.5", "0.5 to 1", "1 to 10"],
                          "duos", "lift", right_closed=False)

@@ -129,6 +129,7 @@ def texts_with_lineage(links: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def enriched_films(selected: DataFrame, texts: DataFrame) -> DataFrame:
+    """Selected films with synopsis, URL, fetch time, and a note exactly when the synopsis is missing."""
     t = texts.select(F.col("id").alias("tconst"), "article", F.col("text").alias("synopsis"),
                      "source_url", "retrieved_at", F.lit(True).alias("__seen"))
     j = selected.join(t, "tconst", "left")
@@ -140,6 +141,7 @@ def enriched_films(selected: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def enriched_people(leads: DataFrame, people: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lead people with name, years, biography and lineage, and a note exactly when the biography is missing."""
     t = texts.select(F.col("id").alias("nconst"), F.col("text").alias("biography"), "source_url",
                      "retrieved_at", F.col("note").alias("__note"), F.lit(True).alias("__seen"))
     j = (leads.join(people.select("nconst", "primaryName", "birthYear", "deathYear"), "nconst", "left")
@@ -160,18 +162,22 @@ def pending_article_lookups(selected: DataFrame, leads: DataFrame, links: DataFr
 
 
 def status(note: str = "note") -> F.Column:
+    """Coverage status of a row: its note, or 'ok' when there is none."""
     return F.coalesce(F.col(note), F.lit("ok"))
 
 
 def films_coverage(films: DataFrame) -> DataFrame:
+    """Enriched film-genre rows per status."""
     return films.groupBy(status().alias("status")).agg(F.count(F.lit(1)).alias("count"))
 
 
 def people_coverage(leads: DataFrame) -> DataFrame:
+    """Distinct enriched people per status."""
     return leads.groupBy(status().alias("status")).agg(F.count_distinct("nconst").alias("count"))
 
 
 def enrichment_sample(films: DataFrame, year: int = 2010, chars: int = 300) -> DataFrame:
+    """The rank-1 film of each genre in one year with the start of its synopsis."""
     return films.where((F.col("year") == year) & (F.col("rank") == 1)).select(
         "year", "genre", "primaryTitle", F.substring("synopsis", 1, chars).alias("synopsis_start"),
         "source_url", "note")
@@ -208,6 +214,7 @@ def enrichment_scope(films: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def coverage_by_decade(films: DataFrame, leads: DataFrame) -> DataFrame:
+    """Per decade of the selected films: films and people, and how many have text."""
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")
     fd = films.select("tconst", decade.alias("decade"), "synopsis")
     f = fd.groupBy("decade").agg(
@@ -223,6 +230,7 @@ def coverage_by_decade(films: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def coverage_by_genre(films: DataFrame) -> DataFrame:
+    """Per genre, enriched film rows by status in fixed columns, zero-filled."""
     n = F.col("note")
     return films.groupBy("genre").agg(
         F.count_if(n.isNull()).alias("ok"),
@@ -233,6 +241,7 @@ def coverage_by_genre(films: DataFrame) -> DataFrame:
 
 
 def coverage_by_role(leads: DataFrame) -> DataFrame:
+    """Per credit category: distinct people and those with a biography."""
     return leads.groupBy("category").agg(
         F.count_distinct("nconst").alias("people"),
         F.count_distinct(F.when(F.col("biography").isNotNull(), F.col("nconst"))).alias("with_bio"))

@@ -19,6 +19,7 @@ from reelspark.sources.sinks import scratch_dir, write_table
 
 
 def question_results(c: Catalog) -> dict[str, DataFrame]:
+    """Every question's result frame over one (cleaned) catalogue, by result name."""
     popularity = genres.genre_year_popularity(c.titles, c.ratings)
     outliers = runtime.runtime_outliers(c.titles)
     films = successful_titles(c.titles, c.ratings)

@@ -39,6 +39,7 @@ PAGE_RESPONSE = T.StructType([T.StructField("query", T.StructType([
 
 def relevant(kind: F.Column, summary_type: F.Column, description: F.Column,
              extract: F.Column) -> F.Column:
+    """Whether a summary is a standard page whose description or extract start fits the entity kind."""
     text = F.concat_ws(" ", F.coalesce(description, F.lit("")),
                        F.substring(F.coalesce(extract, F.lit("")), 1, EXTRACT_PREFIX))
     hint = F.when(kind == "title", text.rlike(f"(?i){TITLE_HINT}")).otherwise(

@@ -23,6 +23,7 @@ def catalog_profile(catalog: Catalog) -> DataFrame:
 
 
 def top_missing_columns(profile: DataFrame, n: int = 5) -> DataFrame:
+    """The n profile rows with the highest missing percentage (ties by table, column)."""
     return profile.orderBy(F.col("missing_pct").desc_nulls_last(), "table", "column").limit(n)
 
 
@@ -105,6 +106,7 @@ def values_nulled_audit(catalog: Catalog) -> DataFrame:
 
 
 def future_titles_kept(titles: DataFrame, last_year: int = LAST_VALID_YEAR) -> DataFrame:
+    """Titles dated after the last valid year, and the latest start year."""
     return titles.agg(
         F.count_if(F.col("startYear") > last_year).alias("future_titles"),
         F.max("startYear").alias("latest_start_year"),

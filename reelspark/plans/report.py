@@ -24,6 +24,7 @@ def figures(row: DataFrame, prefix: str) -> DataFrame:
 
 
 def report_figures(catalog: Catalog) -> DataFrame:
+    """Every scalar figure of the analyses as (figure, value) rows."""
     c = catalog
     outliers = runtime.outlier_bounds(runtime.genre_runtime_stats(c.titles)).select(
         "z_low_below_floor", "iqr_low_below_floor", "mean_above_median").limit(1)

@@ -96,6 +96,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a table's Parquet file in a catalogue folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
