@@ -54,13 +54,21 @@ def null_if_before(c: str, start: str) -> Column:
     return F.when(~F.coalesce(F.col(c) < F.col(start), F.lit(False)), F.col(c))
 
 
+def logged_time(c: str) -> Column:
+    """Sort key of a logged ISO-8601 time: the parsed instant, then the text itself.
+
+    Comparing instants (not their renderings in the session time zone) keeps the order right
+    across offsets and daylight-saving changes; text that does not parse sorts below any time.
+    """
+    return F.struct(F.col(c).try_cast("timestamp").alias("t"), F.col(c).alias("s"))
+
+
 def latest_rows(df: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
-    """All rows of each key whose ``time_col`` equals that key's latest one.
+    """All rows of each key whose ``time_col`` is that key's latest logged time.
 
-    ISO-8601 text compares as a time when it parses; the per-key maximum is an aggregate
-    (map-side combined) joined back, which AQE can split when one key is hot.
+    The per-key maximum is an aggregate (map-side combined) joined back, which AQE can split
+    when one key is hot.
     """
-    t = F.coalesce(F.col(time_col).try_cast("timestamp").cast("string"), F.col(time_col))
-    tagged = df.withColumn("__t", t)
+    tagged = df.withColumn("__t", logged_time(time_col))
     latest = tagged.groupBy(*keys).agg(F.max("__t").alias("__t"))
     return tagged.join(latest, [*keys, "__t"], "left_semi").drop("__t")

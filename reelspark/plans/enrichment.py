@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.sections import intro_section, plot_section
-from reelspark.operators.dedupe import dedupe_by_key
+from reelspark.operators.dedupe import dedupe_by_key, logged_time
 from reelspark.operators.ranking import global_position, top_k_per_group
 from reelspark.operators.stats import interpolated_quantile
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
@@ -89,21 +89,17 @@ def candidate_page_names(entities: DataFrame) -> DataFrame:
         "imdb_id", "kind", (F.col("pos") + 1).cast("int").alias("position"), "page_name")
 
 
-def _time(c: str) -> F.Column:
-    return F.coalesce(F.col(c).try_cast("timestamp").cast("string"), F.col(c))
-
-
 def latest_article_links(links: DataFrame) -> DataFrame:
     """Per looked-up id, its newest logged link (ties: greater article, a null article lowest)."""
     newest = links.groupBy("id").agg(F.max_by(
-        F.struct("article", "retrieved_at"), F.struct(_time("retrieved_at"), F.col("article"))
+        F.struct("article", "retrieved_at"), F.struct(logged_time("retrieved_at"), F.col("article"))
     ).alias("l"))
     return newest.select("id", "l.article", "l.retrieved_at")
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per page name, the newest logged page text (ties by text ascending, nulls last)."""
-    return dedupe_by_key(pages, ["id"], [_time("retrieved_at").desc(), F.col("text").asc_nulls_last()])
+    return dedupe_by_key(pages, ["id"], [logged_time("retrieved_at").desc(), F.col("text").asc_nulls_last()])
 
 
 def plot_sections(pages: DataFrame) -> DataFrame:
