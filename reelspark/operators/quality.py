@@ -67,3 +67,27 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*keys))).alias("count")
     )
+
+
+def orphan_counts(children: Sequence[tuple[str, DataFrame, str, bool]], parent: DataFrame,
+                  parent_col: str) -> DataFrame:
+    """Several orphan checks against one parent key in one pass: (check, count) rows.
+
+    ``children`` holds (check label, child frame, column, is_list). All child ids are tagged
+    with their check, deduplicated per check, and anti-joined once against the parent keys; a
+    one-row aggregate then counts each check, so checks without orphans report 0.
+    """
+    tagged = None
+    for label, df, col, is_list in children:
+        c = F.col(col)
+        ids = df.select(F.lit(label).alias("__check"),
+                        (F.explode(list_items(c)) if is_list else c).alias("__id"))
+        tagged = ids if tagged is None else tagged.unionByName(ids)
+    keys = parent.select(F.col(parent_col).alias("__id")).where(F.col("__id").isNotNull())
+    orphans = (tagged.where(F.col("__id").isNotNull()).distinct()
+               .join(keys, "__id", "left_anti"))
+    labels = [label for label, *_ in children]
+    counts = orphans.agg(*[F.count_if(F.col("__check") == lab).alias(f"__c{i}")
+                           for i, lab in enumerate(labels)])
+    parts = ", ".join(f"'{lab}', __c{i}" for i, lab in enumerate(labels))
+    return counts.select(F.expr(f"stack({len(labels)}, {parts}) AS (check, count)"))

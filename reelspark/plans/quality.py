@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.quality import duplicate_key_count, null_profile, orphan_count
+from reelspark.operators.quality import duplicate_key_count, null_profile, orphan_counts
 from reelspark.plans.catalog import CATALOG_KEYS, CLEANING_ORDER, Catalog
 from reelspark.sources.catalog import CATALOG_SCHEMAS
 from reelspark.sources.sinks import scratch_dir, store
@@ -51,28 +51,27 @@ def quality_report(catalog: Catalog, last_year: int = LAST_VALID_YEAR) -> DataFr
     r = catalog.raw
     titles, people = r("title_basics"), r("name_basics")
     orphan = "distinct orphan ids"
-    checks = [
-        _check("title_akas", "titleId missing in title_basics",
-               orphan_count(r("title_akas"), "titleId", titles, "tconst"), orphan),
-        _check("title_crew", "tconst missing in title_basics",
-               orphan_count(r("title_crew"), "tconst", titles, "tconst"), orphan),
-        _check("title_episode", "tconst missing in title_basics",
-               orphan_count(r("title_episode"), "tconst", titles, "tconst"), orphan),
-        _check("title_episode", "parentTconst missing in title_basics",
-               orphan_count(r("title_episode"), "parentTconst", titles, "tconst"), orphan),
-        _check("title_principals", "tconst missing in title_basics",
-               orphan_count(r("title_principals"), "tconst", titles, "tconst"), orphan),
-        _check("title_ratings", "tconst missing in title_basics",
-               orphan_count(r("title_ratings"), "tconst", titles, "tconst"), orphan),
-        _check("title_principals", "nconst missing in name_basics",
-               orphan_count(r("title_principals"), "nconst", people, "nconst"), orphan),
-        _check("title_crew", "directors ids missing in name_basics",
-               orphan_count(r("title_crew"), "directors", people, "nconst", is_list=True), orphan),
-        _check("title_crew", "writers ids missing in name_basics",
-               orphan_count(r("title_crew"), "writers", people, "nconst", is_list=True), orphan),
-        _check("name_basics", "knownForTitles missing in title_basics",
-               orphan_count(people, "knownForTitles", titles, "tconst", is_list=True), orphan),
+    # Checks sharing a parent run as one pass: each parent's keys are shuffled once.
+    to_titles = [
+        ("title_akas|titleId missing in title_basics", r("title_akas"), "titleId", False),
+        ("title_crew|tconst missing in title_basics", r("title_crew"), "tconst", False),
+        ("title_episode|tconst missing in title_basics", r("title_episode"), "tconst", False),
+        ("title_episode|parentTconst missing in title_basics", r("title_episode"), "parentTconst", False),
+        ("title_principals|tconst missing in title_basics", r("title_principals"), "tconst", False),
+        ("title_ratings|tconst missing in title_basics", r("title_ratings"), "tconst", False),
+        ("name_basics|knownForTitles missing in title_basics", people, "knownForTitles", True),
     ]
+    to_people = [
+        ("title_principals|nconst missing in name_basics", r("title_principals"), "nconst", False),
+        ("title_crew|directors ids missing in name_basics", r("title_crew"), "directors", True),
+        ("title_crew|writers ids missing in name_basics", r("title_crew"), "writers", True),
+    ]
+    orphans = orphan_counts(to_titles, titles, "tconst").unionByName(
+        orphan_counts(to_people, people, "nconst"))
+    checks = [orphans.select(
+        F.split_part(F.col("check"), F.lit("|"), F.lit(1)).alias("table"),
+        F.split_part(F.col("check"), F.lit("|"), F.lit(2)).alias("issue"),
+        F.col("count").cast("bigint").alias("count"), F.lit(orphan).alias("detail"))]
     for t in CLEANING_ORDER:
         keys = CATALOG_KEYS[t]
         checks.append(_check(t, "duplicate key " + ",".join(keys), duplicate_key_count(r(t), keys)))
