@@ -329,3 +329,25 @@ SELECT s AS films_together, count(*) AS n_duos, avg(duo_avg) AS avg_duo_rating,
        avg(baseline) AS avg_baseline, avg(lift) AS avg_lift, quantile_disc(lift, 0.5) AS median_lift,
        100.0 * avg(CASE WHEN lift > 0 THEN 1.0 ELSE 0.0 END) AS pct_duos_better
 FROM b GROUP BY s"""
+
+DUO_EFFECT_BY_GENRE_SQL = f"""WITH {CLEANED_CATALOG_SQL},
+films AS (SELECT t.tconst, unnest(string_split(t.genres, ',')) AS genre, r.averageRating AS rating
+          FROM titles t JOIN ratings r USING (tconst)
+          WHERE t.titleType = 'movie' AND t.startYear IS NOT NULL AND r.numVotes >= 1000
+            AND t.genres IS NOT NULL),
+dirs AS (SELECT DISTINCT c.tconst, c.nconst AS director, f.genre, f.rating FROM credits c
+         JOIN films f USING (tconst) WHERE c.category = 'director'),
+acts AS (SELECT DISTINCT c.tconst, c.nconst AS actor, f.genre, f.rating FROM credits c
+         JOIN films f USING (tconst) WHERE c.category IN ('actor', 'actress')),
+dir_t AS (SELECT genre, director, count(*) AS n, sum(rating) AS s FROM dirs GROUP BY ALL),
+act_t AS (SELECT genre, actor, count(*) AS n, sum(rating) AS s FROM acts GROUP BY ALL),
+jt AS (SELECT d.genre, d.director, a.actor, count(*) AS n, sum(d.rating) AS s
+       FROM dirs d JOIN acts a ON a.tconst = d.tconst AND a.genre = d.genre GROUP BY ALL
+       HAVING count(*) >= 2),
+e AS (SELECT jt.genre, jt.n AS joint_n,
+             jt.s / jt.n - (dir_t.s + act_t.s - 2 * jt.s) / (dir_t.n + act_t.n - 2 * jt.n) AS effect
+      FROM jt JOIN dir_t USING (genre, director) JOIN act_t USING (genre, actor)
+      WHERE dir_t.n + act_t.n - 2 * jt.n >= 2)
+SELECT genre, count(*) AS duos, avg(effect) AS mean_effect, quantile_disc(effect, 0.5) AS median_effect,
+       avg(CASE WHEN effect > 0 THEN 1.0 ELSE 0.0 END) AS share_positive, avg(joint_n) AS avg_joint_films
+FROM e GROUP BY genre"""

@@ -461,3 +461,25 @@ SELECT f.tconst, f.nconst, f.category, f.ordering, p.primaryName, p.birthYear, p
        t.text AS biography, t.source_url, t.retrieved_at,
        CASE WHEN t.id IS NULL THEN 'not looked up yet' ELSE t.note END AS note
 FROM fp f LEFT JOIN people p USING (nconst) LEFT JOIN twl t ON t.id = f.nconst"""
+
+FILMS_COVERAGE_SQL = f"""WITH e AS ({ENRICHED_FILMS_SQL})
+SELECT coalesce(note, 'ok') AS status, count(*) AS count FROM e GROUP BY 1"""
+
+PEOPLE_COVERAGE_SQL = f"""WITH e AS ({ENRICHED_PEOPLE_SQL})
+SELECT coalesce(note, 'ok') AS status, count(DISTINCT nconst) AS count FROM e GROUP BY 1"""
+
+COVERAGE_BY_GENRE_SQL = f"""WITH e AS ({ENRICHED_FILMS_SQL})
+SELECT genre, count(*) FILTER (WHERE note IS NULL) AS ok,
+       count(*) FILTER (WHERE note = 'article found but no Plot section') AS no_plot_section,
+       count(*) FILTER (WHERE note = 'no English Wikipedia article') AS no_article,
+       count(*) FILTER (WHERE note = 'not looked up yet') AS not_looked_up
+FROM e GROUP BY genre"""
+
+COVERAGE_BY_ROLE_SQL = f"""WITH e AS ({ENRICHED_PEOPLE_SQL})
+SELECT category, count(DISTINCT nconst) AS people,
+       count(DISTINCT nconst) FILTER (WHERE biography IS NOT NULL) AS with_bio
+FROM e GROUP BY category"""
+
+ENRICHMENT_SAMPLE_SQL = f"""WITH e AS ({ENRICHED_FILMS_SQL})
+SELECT year, genre, primaryTitle, substr(synopsis, 1, 300) AS synopsis_start, source_url, note
+FROM e WHERE year = 2010 AND rank = 1"""
