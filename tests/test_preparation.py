@@ -116,3 +116,16 @@ def test_duplicate_keys_keep_first_by_other_columns(spark):
     dup = {(r.table, r.issue): r["count"] for r in quality.quality_report(c).collect()}
     assert dup[("title_basics", "duplicate key tconst")] == 2
     assert c.titles.where(F.col("tconst") == "tt1").count() == 1
+
+
+def test_exploration_run_writes_every_result_once(spark, data_root, tmp_out):
+    from reelspark.plans import exploration
+
+    c = Catalog.open(spark, os.path.join(data_root, "odd"))
+    out = os.path.join(tmp_out, "run")
+    runs = {r.result: (r.path, r.rows) for r in exploration.exploration_run(c, out).collect()}
+    assert {"q1_runtime_outliers", "q2_top_genres_per_year", "q8_multi_talented"} <= set(runs)
+    for path, rows in runs.values():
+        assert spark.read.parquet(path).count() == rows
+    for name in CLEANING_ORDER:
+        assert os.path.isdir(os.path.join(out, "cleaned", name))
