@@ -125,7 +125,8 @@ class Catalog:
 
     def log(self, name: str) -> DataFrame:
         """A lookup log or feed table (no cleaning applies)."""
-        assert name in LOG_SCHEMAS, name
+        if name not in LOG_SCHEMAS:
+            raise KeyError(f"{name} is not a lookup log or feed table")
         return self.raw(name)
 
     def _cleaned(self, name: str, build) -> DataFrame:
