@@ -8,7 +8,7 @@ likelihood of their joint registers estimates their similarity, and the full set
 
 Within a large group of near copies not all pairs are compared. Each set meets two hubs of every
 band group, linked sets become one component, and further passes draw wider bands, whose groups
-hold only closer sets, until a pass links nothing new.
+hold only closer sets, until two passes in turn link nothing new.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from reelspark.llm.words import mix, shingle_hashes, word_hashes
 
 BANDS, BAND_ROWS = 32, 4
 REGISTERS = BANDS * BAND_ROWS
-#: Later passes: how many bands, of how many registers.
-WIDE_BANDS, WIDE_ROWS = 64, 10
+#: Later passes: how many bands, and of how many registers in turn.
+WIDE_BANDS, WIDE_ROWS = 64, (10, 20)
 #: Later passes check this many of the likeliest pairs between two components.
 TRIES = 16
 #: SetSketch parameters: register base, rate of the exponential hashes, largest register.
@@ -96,7 +96,7 @@ def _band_keys(step: int):
     """Keys of the register bands of each set: disjoint ones first, then wider ones drawn anew."""
     if step:
         draw = np.random.default_rng(step)
-        bands = np.stack([draw.choice(REGISTERS, WIDE_ROWS, replace=False) for _ in range(WIDE_BANDS)])
+        bands = np.stack([draw.choice(REGISTERS, WIDE_ROWS[step % 2], replace=False) for _ in range(WIDE_BANDS)])
     else:
         bands = np.arange(REGISTERS).reshape(BANDS, BAND_ROWS)
 
@@ -140,18 +140,16 @@ def _confirmed(shingle: int, percent: int):
 
 
 def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs of each set with two hubs of each band group that spans several components.
+    """Pairs to compare: in each band group, one set of every component with two hubs.
 
-    ``key`` orders the ids of a group by XOR, so each group has hubs of its own; a group of n sets
-    gives at most 2n pairs, and all pairs of up to three.
+    ``key`` orders the ids of a group by XOR, so each group picks sets and hubs of its own. A group
+    that spans n components gives at most 2n pairs, and all pairs of up to three.
     """
-    order = F.col("set_id").bitwiseXOR(F.col("key"))
-    hubs = (bands.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high"),
-                                     F.min("component").alias("c1"), F.max("component").alias("c2"))
-            .filter("c1 != c2").select("key", F.explode(F.array("low", "high")).alias("hub")))
-    pairs = bands.join(hubs, "key").select("set_id", F.col("hub").bitwiseXOR(F.col("key")).alias("hub"))
-    return pairs.filter("set_id != hub").select(
-        F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
+    chosen = bands.groupBy("key", "component").agg(F.min(F.col("set_id").bitwiseXOR(F.col("key"))).alias("place"))
+    hubs = (chosen.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low != high")
+            .select("key", F.explode(F.array("low", "high")).alias("hub")))
+    pairs = chosen.join(hubs, "key").filter("place != hub").select(F.expr("place ^ key").alias("x"), F.expr("hub ^ key").alias("y"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -181,7 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         grouped, "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")), "texts")
 
     side = lambda df, s, *cols: df.select(F.col("set_id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in cols))
-    group, step = None, 0
+    group, step, idle = None, 0, 0
     known = sets.join(grouped, "set_id", "left_semi").withColumn("component", F.col("set_id"))
     while True:
         bands = keyed(known, step).join(known.select("set_id", "component"), "set_id")
@@ -199,8 +197,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             best = ends.groupBy("a").agg(F.max_by("b", "guess").alias("b"))
         links = stored(best.select("a", "b").join(side(full, "a", "text"), "a").join(side(full, "b", "text"), "b")
                        .mapInArrow(_confirmed(shingle, percent), "a long, b long"), "links")
-        if step and links.isEmpty():
+        idle = idle + 1 if step and links.isEmpty() else 0
+        if idle == len(WIDE_ROWS):
             break
+        if idle:
+            step += 1
+            continue
         if group is not None:
             links = links.union(group.select(F.col("node").alias("a"), F.col("component").alias("b")))
         group = components(links)
