@@ -6,7 +6,7 @@ registers of two sets agree about as often as the sets overlap, and a register o
 larger of the two. Sets that agree on a whole band of four registers become candidates, the
 likelihood of their joint registers estimates their similarity, and the full sets decide.
 
-Within a large group of near copies not all pairs are compared. Each set meets two hubs of every
+Within a large group of near copies not all pairs are compared. Each set meets one hub of every
 band group, linked sets become one component, and further passes draw wider bands, whose groups
 hold only closer sets, until two passes in turn link nothing new.
 """
@@ -140,14 +140,13 @@ def _confirmed(shingle: int, percent: int):
 
 
 def _candidates(bands: DataFrame) -> DataFrame:
-    """Pairs to compare: in each band group, one set of every component with two hubs.
+    """Pairs to compare: in each band group, one set of every component with a hub.
 
-    ``key`` orders the ids of a group by XOR, so each group picks sets and hubs of its own. A group
-    that spans n components gives at most 2n pairs, and all pairs of up to three.
+    ``key`` orders the ids of a group by XOR, so each group picks its sets and its hub anew. A group
+    that spans n components gives n - 1 pairs.
     """
     chosen = bands.groupBy("key", "component").agg(F.min(F.col("set_id").bitwiseXOR(F.col("key"))).alias("place"))
-    hubs = (chosen.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low != high")
-            .select("key", F.explode(F.array("low", "high")).alias("hub")))
+    hubs = chosen.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("high")).filter("hub != high")
     pairs = chosen.join(hubs, "key").filter("place != hub").select(F.expr("place ^ key").alias("x"), F.expr("hub ^ key").alias("y"))
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
