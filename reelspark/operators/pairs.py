@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RATING = "decimal(4,1)"
@@ -53,7 +53,10 @@ def pair_totals(a: DataFrame, b: DataFrame, films: DataFrame, a_col: str, b_col:
 
 
 def pair_lift(totals: DataFrame, min_others: int = 2) -> DataFrame:
-    """Joint mean minus the equal-weight mean of each member's average apart (>= min_others each)."""
+    """Joint mean minus the equal-weight mean of each member's average apart (>= min_others each).
+
+    The lift is one fraction of whole numbers (ratings in tenths), so equal means give exactly 0.
+    """
     a_on, b_on = F.col("a_n") - F.col("j_n"), F.col("b_n") - F.col("j_n")
     a_avg = F.try_divide(F.col("a_sum") - F.col("j_sum"), a_on).cast("double")
     b_avg = F.try_divide(F.col("b_sum") - F.col("j_sum"), b_on).cast("double")
@@ -62,7 +65,16 @@ def pair_lift(totals: DataFrame, min_others: int = 2) -> DataFrame:
     return kept.select(
         "*", duo.alias("duo_avg"), a_avg.alias("a_other_avg"), b_avg.alias("b_other_avg"),
     ).withColumn("baseline", (F.col("a_other_avg") + F.col("b_other_avg")) / 2).withColumn(
-        "lift", F.col("duo_avg") - F.col("baseline"))
+        "lift", _lift(a_on, b_on))
+
+
+def _lift(a_on: Column, b_on: Column) -> Column:
+    tenths = lambda c: (c * 10).cast("decimal(18,0)")
+    n = F.col("j_n").cast("decimal(9,0)")
+    a, b = a_on.cast("decimal(9,0)"), b_on.cast("decimal(9,0)")
+    apart = tenths(F.col("a_sum") - F.col("j_sum")) * b + tenths(F.col("b_sum") - F.col("j_sum")) * a
+    above = 2 * tenths(F.col("j_sum")) * a * b - n * apart
+    return above.cast("double") / (20 * n * a * b).cast("double")
 
 
 def pooled_effect(totals: DataFrame, min_separate: int = 2) -> DataFrame:

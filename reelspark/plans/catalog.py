@@ -110,6 +110,7 @@ class Catalog:
         self.root = root
         self._raw = dict(tables or {})
         self._clean = dict(cleaned or {})
+        self._stored = set(self._clean)
         self._persist = persist
 
     @classmethod
@@ -135,6 +136,14 @@ class Catalog:
             self._clean[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
         return self._clean[name]
 
+    def _keys(self, name: str) -> DataFrame:
+        """Keys of a parent table, for orphan checks. Cleaning never changes which keys exist, so
+        unless a cleaned table was supplied the raw key column alone is read."""
+        key = CATALOG_KEYS[name][0]
+        if name in self._stored:
+            return self._clean[name].select(key)
+        return nulls_for_blanks(self.raw(name).select(key)).where(F.col(key).isNotNull())
+
     @property
     def titles(self) -> DataFrame:
         return self._cleaned("title_basics", lambda: clean_titles(self.raw("title_basics")))
@@ -146,27 +155,27 @@ class Catalog:
     @property
     def ratings(self) -> DataFrame:
         return self._cleaned("title_ratings",
-                             lambda: clean_ratings(self.raw("title_ratings"), self.titles))
+                             lambda: clean_ratings(self.raw("title_ratings"), self._keys("title_basics")))
 
     @property
     def crew(self) -> DataFrame:
-        return self._cleaned("title_crew", lambda: clean_crew(self.raw("title_crew"), self.titles))
+        return self._cleaned("title_crew", lambda: clean_crew(self.raw("title_crew"), self._keys("title_basics")))
 
     @property
     def episodes(self) -> DataFrame:
         return self._cleaned("title_episode",
-                             lambda: clean_episodes(self.raw("title_episode"), self.titles))
+                             lambda: clean_episodes(self.raw("title_episode"), self._keys("title_basics")))
 
     @property
     def credits(self) -> DataFrame:
         return self._cleaned(
             "title_principals",
-            lambda: clean_credits(self.raw("title_principals"), self.titles, self.people),
+            lambda: clean_credits(self.raw("title_principals"), self._keys("title_basics"), self._keys("name_basics")),
         )
 
     @property
     def akas(self) -> DataFrame:
-        return self._cleaned("title_akas", lambda: clean_akas(self.raw("title_akas"), self.titles))
+        return self._cleaned("title_akas", lambda: clean_akas(self.raw("title_akas"), self._keys("title_basics")))
 
     def cleaned(self, name: str) -> DataFrame:
         return {

@@ -86,16 +86,19 @@ def resolve_page_titles(responses: DataFrame, base_url: str, retrieved_at: str =
     """One row per returned page: the name asked for, its text, the page URL and fetch time.
 
     The asked name follows at most two hops back through the response's normalised and
-    redirected names. ``plots`` keeps only the plot section of each extract (film pages).
+    redirected names; when several names lead to one page, each gets a row. ``plots`` keeps only the plot section of each extract (film pages).
     """
     q = F.col("response.query")
-    hops = F.map_from_entries(F.transform(
-        F.concat(F.coalesce(q["normalized"], F.array()), F.coalesce(q["redirects"], F.array())),
-        lambda p: F.struct(p["to"], p["from"])))
+    hops = F.filter(F.concat(F.coalesce(q["normalized"], F.array()), F.coalesce(q["redirects"], F.array())),
+                    lambda p: p["to"].isNotNull() & p["from"].isNotNull())
+
+    def back(name):
+        names = F.transform(F.filter("__hops", lambda p: p["to"] == name), lambda p: p["from"])
+        return F.when(F.size(names) > 0, names).otherwise(F.array(name))
+
     rows = responses.select(retrieved_at, hops.alias("__hops"), F.explode(q["pages"]).alias("page"))
     title = F.col("page.title")
-    once = F.coalesce(F.try_element_at(F.col("__hops"), title), title)
-    asked = F.coalesce(F.try_element_at(F.col("__hops"), once), once)
+    asked = F.explode(F.array_distinct(F.flatten(F.transform(back(title), back))))
     text = F.coalesce(F.col("page.extract"), F.lit(""))
     return rows.select(
         asked.alias("id"),

@@ -43,11 +43,10 @@ def clean_catalog(catalog: Catalog, out_dir: str) -> tuple[Catalog, DataFrame]:
     spark = catalog.spark
     root = out_dir.rstrip("/")
     stored: dict[str, DataFrame] = {}
-    cleaned = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=stored)
     for name in CLEANING_ORDER:
-        df = cleaned.cleaned(name) if name not in stored else stored[name]
+        so_far = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=stored)
         path = f"{root}/{name}"
-        write_table(df, path)
+        write_table(so_far.cleaned(name), path)
         stored[name] = spark.read.parquet(path)
     result = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=dict(stored))
     report = reduce(DataFrame.unionByName, [
