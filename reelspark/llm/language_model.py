@@ -34,7 +34,7 @@ def _streams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words, ends[1:], END), ends[:-1] + np.arange(len(ends) - 1)
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def merge_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and the sums of their counts."""
     k, c = np.concatenate(keys), np.concatenate(counts)
     if not len(k):
@@ -65,13 +65,13 @@ def _counted(keys_of, shard_of):
                 counts.append(c)
                 held += len(k)
                 if held > 2 * HELD:
-                    k, c = _merge(keys, counts)
+                    k, c = merge_counts(keys, counts)
                     if len(k) > HELD:
                         yield _blobs(k, c, shard_of(k))
                         k, c = k[:0], c[:0]
                     keys, counts, held = [k], [c], len(k)
         if keys:
-            k, c = _merge(keys, counts)
+            k, c = merge_counts(keys, counts)
             yield _blobs(k, c, shard_of(k))
     return run
 
@@ -79,7 +79,7 @@ def _counted(keys_of, shard_of):
 def _gather(blobs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys = [np.frombuffer(x, np.uint64) for x in blobs.column("keys").to_pylist()]
     counts = [np.frombuffer(x, np.uint32).astype(np.int64) for x in blobs.column("counts").to_pylist()]
-    return _merge(keys, counts)
+    return merge_counts(keys, counts)
 
 
 def _vocabulary(folder: str):
