@@ -73,3 +73,24 @@ def wiki_language_code(c: ColumnOrName) -> Column:
 def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """Mean as a double from an exact (decimal) sum and a count; null for a zero count."""
     return F.try_divide(_col(total), _col(count)).cast("double")
+
+
+def json_object(c: ColumnOrName, fields: list[str]) -> Column:
+    """The named fields of a text that is exactly one JSON object, as variants; null for other texts.
+
+    The text is read inside brackets, which exposes anything that follows the object.
+    """
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
+    wrapped = F.concat(F.lit("["), _col(c), F.lit("]"))
+    items = F.from_json(wrapped, schema)
+    return F.when(F.ltrim(strip_whitespace(c)).startswith("{") & (F.size(items) == 1), F.get(items, 0))
+
+
+# JSON types as variants name them, and the SQL type each is read as.
+_JSON_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+
+
+def json_value(variant: ColumnOrName, sql_type: str, path: str = "$") -> Column:
+    """A value of a variant if it has that JSON type (text, whole number or boolean), else null."""
+    found = F.try_variant_get(_col(variant), path, "variant")
+    return F.when(F.schema_of_variant(found) == _JSON_TYPES[sql_type], F.try_variant_get(found, "$", sql_type))
