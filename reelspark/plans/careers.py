@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.operators.stats import bucket_counts
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import acting_credits, feature_titles, rated_titles
 
-RATING = "decimal(4,1)"
-
 
 def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
                       people: DataFrame, min_votes: int = 100, min_years: int = 20,
@@ -18,43 +16,34 @@ def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
     """Careers of >= min_movies films over >= min_years whose best film is early and early > late.
 
     The midpoint is first year + span / 2 (fractional) and belongs to the early half. The best
-    film is the highest rated, then the earliest, then the smallest id. Means are compared
-    exactly by cross-multiplying decimal sums. Career bounds come from an aggregate joined back
-    (not a window), so one prolific person never holds a whole partition in one task.
+    film is the highest rated, then the earliest, then the smallest id. Films are first summed per
+    person and year, so the longest career is a row per year when its halves are compared; ratings
+    are summed in tenths, which keeps the comparison of means exact.
     """
-    films = rated_titles(
-        feature_titles(titles).select("tconst", "primaryTitle", "startYear"), ratings, min_votes
-    )
-    rows = acting_credits(films, credits).join(films, "tconst")
-    bounds = rows.groupBy("nconst").agg(
-        F.count(F.lit(1)).alias("n_movies"),
-        F.min("startYear").alias("first_year"),
-        F.max("startYear").alias("last_year"),
-    ).withColumn("span_years", F.col("last_year") - F.col("first_year"))
-    bounds = bounds.where((F.col("n_movies") >= min_movies) & (F.col("span_years") >= min_years))
-    mid = F.col("first_year") + F.col("span_years") / 2
-    early = F.col("startYear") <= mid
-    r = F.col("averageRating").cast(RATING)
-    per = rows.join(bounds, "nconst").groupBy("nconst", "n_movies", "first_year", "last_year",
-                                              "span_years").agg(
-        F.min_by(
-            F.struct(F.col("primaryTitle").alias("best_movie"), F.col("startYear").alias("best_year"),
-                     F.col("averageRating").alias("best_rating"), early.alias("best_early")),
-            F.struct(-F.col("averageRating"), F.col("startYear"), F.col("tconst")),
-        ).alias("best"),
-        F.sum(F.when(early, r)).alias("e_sum"), F.count_if(early).alias("e_n"),
-        F.sum(F.when(~early, r)).alias("l_sum"), F.count_if(~early).alias("l_n"),
-    )
-    early_avg = F.try_divide(F.col("e_sum"), F.col("e_n"))
-    late_avg = F.try_divide(F.col("l_sum"), F.col("l_n"))
-    kept = per.where(F.col("best.best_early")
-                     & (F.col("e_sum") * F.col("l_n") > F.col("l_sum") * F.col("e_n")))
-    return kept.join(people.select("nconst", "primaryName"), "nconst", "left").select(
-        "nconst", "primaryName", "n_movies", "first_year", "last_year", "span_years",
+    films = rated_titles(feature_titles(titles), ratings, min_votes).select(
+        "tconst", "startYear", F.round(F.col("averageRating") * 10).cast("long").alias("tenths"), F.struct(
+            (-F.col("averageRating")).alias("place"), F.col("startYear").alias("best_year"), "tconst",
+            F.col("primaryTitle").alias("best_movie"), F.col("averageRating").alias("best_rating")).alias("film"))
+    years = acting_credits(films, credits).join(films, "tconst").groupBy("nconst", "startYear").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("tenths").alias("tenths"), F.min("film").alias("film"))
+    career = Window.partitionBy("nconst")
+    years = years.withColumns({"first_year": F.min("startYear").over(career), "last_year": F.max("startYear").over(career)})
+    early = 2 * F.col("startYear") <= F.col("first_year") + F.col("last_year")
+    careers = years.groupBy("nconst", "first_year", "last_year").agg(
+        F.sum("n").alias("n_movies"), F.min("film").alias("best"), *(
+            F.sum(F.when(half, F.col(of))).alias(f"{name}_{of}")
+            for name, half in (("early", early), ("late", ~early)) for of in ("n", "tenths")))
+    span = F.col("last_year") - F.col("first_year")
+    best_early = 2 * F.col("best.best_year") <= F.col("first_year") + F.col("last_year")
+    # Difference of the two means as one fraction of whole numbers.
+    drop = F.col("early_tenths") * F.col("late_n") - F.col("late_tenths") * F.col("early_n")
+    found = careers.where((F.col("n_movies") >= min_movies) & (span >= min_years) & best_early & (drop > 0))
+    return found.join(people.select("nconst", "primaryName"), "nconst", "left").select(
+        "nconst", "primaryName", "n_movies", "first_year", "last_year", span.alias("span_years"),
         "best.best_movie", "best.best_year", "best.best_rating",
-        early_avg.cast("double").alias("early_avg"), late_avg.cast("double").alias("late_avg"),
-        (early_avg - late_avg).cast("double").alias("rating_drop"),
-    )
+        (F.col("early_tenths") / (10 * F.col("early_n"))).alias("early_avg"),
+        (F.col("late_tenths") / (10 * F.col("late_n"))).alias("late_avg"),
+        (drop / (10 * F.col("early_n") * F.col("late_n"))).alias("rating_drop"))
 
 
 def early_peak_summary(careers: DataFrame) -> DataFrame:
