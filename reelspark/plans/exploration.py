@@ -27,19 +27,26 @@ def question_results(c: Catalog) -> dict[str, DataFrame]:
         c.log("language_lookups")))
     movie_roles = roles.movie_roles(c.titles, c.crew, c.credits, c.ratings)
     talented = roles.multi_talented(movie_roles)
+    top, top_vs_rest = genres.top_genres(popularity), genres.top_vs_rest(popularity)
+    performance = roles.role_performance(movie_roles, talented, c.people)
     return {
         "q1_genre_runtime_stats": runtime.genre_runtime_stats(c.titles),
         "q1_runtime_outliers": outliers,
         "q1_outlier_counts": runtime.outlier_counts(outliers),
-        "q2_top_genres_per_year": genres.top_genres(popularity),
-        "q3_top_vs_rest": genres.top_vs_rest(popularity),
+        "q2_top_genres_per_year": top,
+        "q2_top_genre_frequency": genres.top_genre_frequency(top),
+        "q3_top_vs_rest": top_vs_rest,
+        "q3_top_vs_rest_summary": genres.top_vs_rest_summary(top_vs_rest),
         "q4_one_hit_directors": directors.one_hit_directors(c.titles, c.crew, c.ratings, c.people),
         "q5_series_decline": series.series_decline(c.titles, c.episodes, c.ratings),
         "q6_language_coverage": languages.language_coverage(resolved),
+        "q6_titles_per_language": languages.titles_per_language(resolved),
         "q6_multilingual_actors": languages.multilingual_actors(films, resolved, c.credits, c.people),
         "q7_early_peak_actors": careers.early_peak_actors(c.titles, c.credits, c.ratings, c.people),
         "q8_multi_talented": talented,
-        "q8_role_performance": roles.role_performance(movie_roles, talented, c.people),
+        "q8_role_performance": performance,
+        "q8_role_combination_summary": roles.role_combination_summary(movie_roles, talented),
+        "q8_role_profile_summary": roles.role_profile_summary(performance),
         "pairs_duo_lift": duos.duo_lift(c.titles, c.crew, c.credits, c.ratings, c.people),
     }
 

@@ -6,7 +6,7 @@ missing column is null, and extra columns are ignored. Nothing is inferred.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,27 +128,35 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).json(path)
 
 
-def try_read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when it does not exist (works on any filesystem)."""
+def _if_present(read: Callable[..., DataFrame], *args) -> DataFrame | None:
+    """The table that ``read`` opens, or None when its path does not exist (on any filesystem)."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return read(*args)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def load_layered(spark: SparkSession, name: str, layers: Sequence[str],
                  schema: T.StructType | None = None, optional: bool = False) -> DataFrame | None:
     """The first existing layer of table ``name`` among ``layers`` (e.g. cleaned, staged, raw).
 
-    An absent optional table gives None; an absent required table raises.
+    A layer holds a table as Parquet or as a tab-separated dump, ``title.basics.tsv.gz`` for
+    ``title_basics``; Parquet goes first. An absent optional table gives None; an absent required
+    table raises, and so does a present one that cannot be read.
     """
     schema = schema or ALL_SCHEMAS.get(name)
     for root in layers:
-        df = try_read_parquet(spark, table_path(root, name))
+        df = _if_present(spark.read.parquet, table_path(root, name))
         if df is None:
-            df = try_read_parquet(spark, f"{root.rstrip('/')}/{name}")
+            df = _if_present(spark.read.parquet, f"{root.rstrip('/')}/{name}")
         if df is not None:
             return conform(df, schema) if schema is not None else df
+        for dump in (f"{name.replace('_', '.')}.tsv{end}" for end in (".gz", "") if schema is not None):
+            df = _if_present(read_typed_tsv, spark, f"{root.rstrip('/')}/{dump}", schema)
+            if df is not None:
+                return df
     if optional:
         return None
     raise FileNotFoundError(f"table {name} not found in any of {list(layers)}")

@@ -124,7 +124,9 @@ def test_exploration_run_writes_every_result_once(spark, data_root, tmp_out):
     c = Catalog.open(spark, os.path.join(data_root, "odd"))
     out = os.path.join(tmp_out, "run")
     runs = {r.result: (r.path, r.rows) for r in exploration.exploration_run(c, out).collect()}
-    assert {"q1_runtime_outliers", "q2_top_genres_per_year", "q8_multi_talented"} <= set(runs)
+    assert {"q1_runtime_outliers", "q2_top_genres_per_year", "q8_multi_talented", "q2_top_genre_frequency",
+            "q3_top_vs_rest_summary", "q6_titles_per_language", "q8_role_combination_summary",
+            "q8_role_profile_summary"} <= set(runs)
     for path, rows in runs.values():
         assert spark.read.parquet(path).count() == rows
     for name in CLEANING_ORDER:

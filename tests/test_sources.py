@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from reelspark.sources.catalog import LOG_SCHEMAS, load_layered, read_jsonl
 from reelspark.sources.sinks import store, write_result_csv
 from tests.helpers import frame, movie
@@ -20,6 +24,16 @@ def test_layered_loading_takes_the_first_existing_layer(spark, tmp_out):
     assert load_layered(spark, "article_links", [clean, staged], optional=True) is None
 
 
+def test_layered_loading_falls_back_to_a_dump_and_reports_broken_tables(spark, tmp_out):
+    with gzip.open(os.path.join(tmp_out, "title.ratings.tsv.gz"), "wt") as f:
+        f.write("tconst\taverageRating\tnumVotes\ntt1\t7.5\t10\ntt2\t\\N\t3\n")
+    rows = load_layered(spark, "title_ratings", [os.path.join(tmp_out, "none"), tmp_out]).orderBy("tconst").collect()
+    assert [tuple(r) for r in rows] == [("tt1", 7.5, 10), ("tt2", None, 3)]
+    os.makedirs(os.path.join(tmp_out, "title_crew"))  # a folder without any table in it
+    with pytest.raises(AnalysisException):
+        load_layered(spark, "title_crew", [tmp_out])
+
+
 def test_jsonl_reads_absent_fields_as_null(spark, tmp_out):
     p = os.path.join(tmp_out, "links.jsonl")
     with open(p, "w") as f:
