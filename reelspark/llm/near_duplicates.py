@@ -108,8 +108,9 @@ def _band_keys(step: int):
                 keys = np.arange(len(bands), dtype=np.uint64) + np.zeros((len(kept), 1), np.uint64)
                 for column in bands.T:
                     keys = mix(keys * np.uint64(31) + kept[:, column] + np.uint64(1))
-                names = np.repeat(batch.column("set_id").to_numpy(), len(bands))
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(keys.ravel().view(np.int64))], ["set_id", "key"])
+                names, components = (np.repeat(batch.column(c).to_numpy(), len(bands)) for c in ("set_id", "component"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names), pa.array(components), pa.array(keys.ravel().view(np.int64))], ["set_id", "component", "key"])
     return run
 
 
@@ -139,13 +140,15 @@ def _confirmed(shingle: int, percent: int):
     return run
 
 
-def _candidates(bands: DataFrame) -> DataFrame:
+def _candidates(bands: DataFrame, alone: bool) -> DataFrame:
     """Pairs to compare: in each band group, one set of every component with a hub.
 
     ``key`` orders the ids of a group by XOR, so each group picks its sets and its hub anew. A group
-    that spans n components gives n - 1 pairs.
+    that spans n components gives n - 1 pairs. With ``alone`` every set is its own component.
     """
-    chosen = bands.groupBy("key", "component").agg(F.min(F.col("set_id").bitwiseXOR(F.col("key"))).alias("place"))
+    chosen = bands.select("key", "component", F.col("set_id").bitwiseXOR(F.col("key")).alias("place"))
+    if not alone:
+        chosen = chosen.groupBy("key", "component").agg(F.min("place").alias("place"))
     hubs = chosen.groupBy("key").agg(F.min("place").alias("hub"), F.max("place").alias("high")).filter("hub != high")
     pairs = chosen.join(hubs, "key").filter("place != hub").select(F.expr("place ^ key").alias("x"), F.expr("hub ^ key").alias("y"))
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
@@ -169,7 +172,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stored(sketched.filter("set_id is not null").groupBy("set_id").agg(
         F.first("n_shingles").alias("n"), F.first("registers").alias("registers")), "sets")
 
-    keyed = lambda df, step: df.select("set_id", "registers").mapInArrow(_band_keys(step), "set_id long, key long")
+    def keyed(df: DataFrame, step: int) -> DataFrame:
+        return df.select("set_id", "component", "registers").mapInArrow(_band_keys(step), "set_id long, component long, key long")
+
+    sets = sets.withColumn("component", F.col("set_id"))
     banded = keyed(sets, 0)
     shared = banded.groupBy("key").agg(F.min("set_id").alias("x"), F.max("set_id").alias("y")).filter("x != y")
     grouped = stored(banded.join(shared.select("key"), "key", "left_semi").select("set_id").distinct(), "grouped")
@@ -179,10 +185,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     side = lambda df, s, *cols: df.select(F.col("set_id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in cols))
     group, step, idle = None, 0, 0
-    known = sets.join(grouped, "set_id", "left_semi").withColumn("component", F.col("set_id"))
+    known = join_stored(sets, grouped, "set_id", "left_semi")
     while True:
-        bands = keyed(known, step).join(known.select("set_id", "component"), "set_id")
-        guessed = (_candidates(bands).join(side(known, "a", "n", "registers", "component"), "a")
+        guessed = (_candidates(keyed(known, step), alone=not step).join(side(known, "a", "n", "registers", "component"), "a")
                    .join(side(known, "b", "n", "registers", "component"), "b")
                    .filter(F.expr(f"component_a != component_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")))
         guessed = guessed.mapInArrow(
