@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from reelspark.sources.sinks import scratch_dir, store
 
+#: Labels of labels that a node follows in one step of the component search.
+HOPS = 3
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared scratch folder and read back, which cuts its lineage."""
@@ -31,21 +34,23 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the stored ``links`` (a, b: long); a component is named
     by its smallest node.
 
-    Every node takes the smallest label among its neighbours, then the label of its label, until
-    nothing changes; each step is stored, so a lost executor costs a re-read. A node of any degree
-    is only ever aggregated, never gathered.
+    Every node, and the node it is named by, takes the smallest label among its neighbours and
+    follows it for ``HOPS`` labels of labels, until nothing changes; each step is stored, so a lost
+    executor costs a re-read. A node of any degree is only ever aggregated, never gathered.
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = stored(both.groupBy("a").agg(F.min("b").alias("low")).select(
         F.col("a").alias("node"), F.least("a", "low").alias("component")), "labels")
     while True:
-        near = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near")))
-        step = labels.join(near, "node").select(
-            "node", F.col("component").alias("was"), F.least("component", "near").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("further"))
-        step = stored(step.join(jump, "next").select(
-            "node", "was", F.least("next", "further").alias("component")), "labels")
+        names = labels.select(F.col("node").alias("a"), F.col("component").alias("name"))
+        seen = both.join(labels.withColumnRenamed("node", "b"), "b").join(names, "a").select(
+            F.explode(F.array("a", "name")).alias("node"), "component", F.lit(None).cast("long").alias("was"))
+        step = seen.union(labels.withColumn("was", F.col("component"))).groupBy("node").agg(
+            F.min("component").alias("component"), F.max("was").alias("was"))
+        for _ in range(HOPS):
+            further = labels.select(F.col("node").alias("component"), F.col("component").alias("further"))
+            step = step.join(further, "component").select("node", "was", F.col("further").alias("component"))
+        step = stored(step, "labels")
         labels = step.select("node", "component")
         if step.filter("was != component").isEmpty():
             return labels

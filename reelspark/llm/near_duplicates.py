@@ -136,7 +136,7 @@ def _confirmed(shingle: int, percent: int):
             for x, y in zip(_sets(batch.column("text_a"), shingle), _sets(batch.column("text_b"), shingle)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["component_a", "component_b"]).filter(pa.array(keep, pa.bool_())).rename_columns(["a", "b"])
     return run
 
 
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         grouped, "set_id", "left_semi").groupBy("set_id").agg(F.first("text").alias("text")), "texts")
 
     side = lambda df, s, *cols: df.select(F.col("set_id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in cols))
-    group, step, idle = None, 0, 0
+    step, idle = 0, 0
     known = join_stored(sets, grouped, "set_id", "left_semi")
     while True:
         guessed = (_candidates(keyed(known, step), alone=not step).join(side(known, "a", "n", "registers", "component"), "a")
@@ -198,8 +198,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 F.col("place") <= TRIES)
         else:
             ends = guessed.select("a", "b", "guess").union(guessed.select("b", "a", "guess"))
-            best = ends.groupBy("a").agg(F.max_by("b", "guess").alias("b"))
-        links = stored(best.select("a", "b").join(side(full, "a", "text"), "a").join(side(full, "b", "text"), "b")
+            best = ends.groupBy("a").agg(F.max_by("b", "guess").alias("b")).withColumns(
+                {"component_a": F.col("a"), "component_b": F.col("b")})
+        links = stored(best.select("a", "b", "component_a", "component_b").join(side(full, "a", "text"), "a").join(side(full, "b", "text"), "b")
                        .mapInArrow(_confirmed(shingle, percent), "a long, b long"), "links")
         idle = idle + 1 if step and links.isEmpty() else 0
         if idle == len(WIDE_ROWS):
@@ -207,15 +208,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if idle:
             step += 1
             continue
-        if group is not None:
-            links = links.union(group.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        group = components(links)
-        known = stored(known.drop("component").join(group.withColumnRenamed("node", "set_id"), "set_id", "left")
-                       .withColumn("component", F.coalesce("component", "set_id")), "sets")
+        merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        known = stored(known.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
+                       .drop("merged"), "sets")
         step += 1
 
     rows = sketched.select("doc", "n_shingles", "set_id")
-    rows = rows.join(group.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    rows = rows.join(known.select("set_id", "component"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     smallest = rows.filter("component is not null").groupBy("component").agg(F.min("doc").alias("smallest"))
     return rows.join(smallest, "component", "left").select(
