@@ -64,6 +64,31 @@ def global_position(df: DataFrame, order: Sequence[str], out: str = "position",
     )
 
 
+def with_place(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``place``, the 0-based rank of ``value`` in its group (nulls get negative places), and
+    ``places``, the number of non-null values there; both are computed over value ranges, so a group
+    of any size is spread over many tasks. Rows with a null in ``by`` are left out.
+
+    Together with ``quantile_by_place`` this gives exact quantiles of columns with many distinct values.
+    """
+    groups = list(by) or ["__all"]
+    df = df if by else df.withColumn("__all", F.lit(0))
+    placed = global_position(df, [value], "place", by=groups)
+    sizes = placed.groupBy(*groups).agg(F.count(value).alias("places"), F.count_if(F.col(value).isNull()).alias("__nulls"))
+    return placed.join(sizes, groups).withColumn("place", F.col("place") - F.col("__nulls")).drop("__nulls", "__all")
+
+
+def quantile_by_place(value: str, p: float, interpolate: bool = False) -> Column:
+    """Aggregate: the quantile ``p`` of a group prepared by ``with_place``; the smallest value with at
+    least a fraction ``p`` up to it, or ``interpolate`` linearly between its neighbours."""
+    at = lambda place: F.max(F.when(F.col("place") == place, F.col(value)))
+    if not interpolate:
+        return at(F.greatest(F.ceil(F.col("places") * p), F.lit(1)) - 1)
+    exact = (F.col("places") - 1) * p
+    part = F.max(exact - F.floor(exact))
+    return F.when(part == 0, at(F.floor(exact))).otherwise((1 - part) * at(F.floor(exact)) + part * at(F.ceil(exact)))
+
+
 def last_value_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
                       chunk: int = 100_000) -> DataFrame:
     """For each row, the latest non-null ``value`` strictly before it within its group.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.operators.ranking import quantile_by_place, with_place
 from reelspark.operators.stats import bucket_counts
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import acting_credits, feature_titles, rated_titles
@@ -48,11 +49,11 @@ def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
 
 def early_peak_summary(careers: DataFrame) -> DataFrame:
     """One row: careers, medians of films, span and drop (interpolated), careers peaking in their first year."""
-    return careers.agg(
+    return with_place(careers, "rating_drop").agg(
         F.count(F.lit(1)).alias("careers"),
         F.median("n_movies").alias("median_movies"),
         F.median("span_years").alias("median_span"),
-        F.median("rating_drop").alias("median_drop"),
+        quantile_by_place("rating_drop", 0.5, interpolate=True).alias("median_drop"),
         F.count_if(F.col("best_year") == F.col("first_year")).alias("best_in_first_year"),
     )
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.operators.pairs import pair_lift, pair_totals, pooled_effect
-from reelspark.operators.stats import bucket_counts, interpolated_quantile, pearson
+from reelspark.operators.ranking import quantile_by_place, with_place
+from reelspark.operators.stats import bucket_counts, pearson
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.sources.sinks import scratch_dir, store
 from reelspark.plans.populations import (
@@ -57,14 +58,15 @@ def size_bucket(n: str = "n_films") -> F.Column:
 
 def duo_lift_by_size(duos: DataFrame) -> DataFrame:
     """Per joint-film bucket: pairs, mean ratings, mean and median lift, percent with positive lift."""
-    return duos.groupBy(size_bucket().alias("films_together")).agg(
+    sized = duos.select(size_bucket().alias("films_together"), "duo_avg", "baseline", "lift")
+    return with_place(sized.where(F.col("films_together").isNotNull()), "lift", ["films_together"]).groupBy("films_together").agg(
         F.count(F.lit(1)).alias("n_duos"),
         F.avg("duo_avg").alias("avg_duo_rating"),
         F.avg("baseline").alias("avg_baseline"),
         F.avg("lift").alias("avg_lift"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lift)").alias("median_lift"),
+        quantile_by_place("lift", 0.5).alias("median_lift"),
         (F.avg((F.col("lift") > 0).cast("double")) * 100).alias("pct_duos_better"),
-    ).where(F.col("films_together").isNotNull())
+    )
 
 
 def group_films(titles: DataFrame, ratings: DataFrame, by: str, min_votes: int = 1000) -> DataFrame:
@@ -97,10 +99,10 @@ def duo_effects(titles: DataFrame, credits: DataFrame, ratings: DataFrame, by: s
 
 def duo_effect_summary(effects: DataFrame, by: str) -> DataFrame:
     """Per group: pairs, mean and median effect, share of positive effects, mean joint films."""
-    return effects.groupBy(by).agg(
+    return with_place(effects.select(by, "effect", "j_n"), "effect", [by]).groupBy(by).agg(
         F.count(F.lit(1)).alias("duos"),
         F.avg("effect").alias("mean_effect"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY effect)").alias("median_effect"),
+        quantile_by_place("effect", 0.5).alias("median_effect"),
         F.avg((F.col("effect") > 0).cast("double")).alias("share_positive"),
         F.avg("j_n").alias("avg_joint_films"),
     )
@@ -143,11 +145,9 @@ def lift_diagnostics(duos: DataFrame) -> DataFrame:
 
 def lift_by_baseline_quartile(duos: DataFrame) -> DataFrame:
     """Mean lift per baseline quartile; interpolated edges, right-closed bins, first includes min."""
-    edges = duos.agg(F.array(
-        F.min("baseline"), interpolated_quantile("baseline", 0.25),
-        interpolated_quantile("baseline", 0.5), interpolated_quantile("baseline", 0.75),
-        F.max("baseline"),
-    )).scalar()
+    duos = with_place(duos.select("baseline", "lift"), "baseline")
+    quartiles = [quantile_by_place("baseline", p, interpolate=True) for p in (0.25, 0.5, 0.75)]
+    edges = duos.agg(F.array(F.min("baseline"), *quartiles, F.max("baseline"))).scalar()
     # The subquery is attached once as a column, so the plan holds one copy of it.
     rows = duos.select("baseline", "lift", edges.alias("__e"))
     e = [F.get("__e", i) for i in range(5)]

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.plans import careers, directors, duos, enrichment, genres, quality, runtime, series
+from reelspark.plans import careers, directors, duos, enrichment, genres, languages, quality, roles, runtime, series
 from reelspark.plans.catalog import Catalog
+from reelspark.plans.populations import successful_titles
 
 
 def figures(row: DataFrame, prefix: str) -> DataFrame:
@@ -34,6 +35,11 @@ def report_figures(catalog: Catalog) -> DataFrame:
     strict = directors.one_hit_directors(c.titles, c.crew, c.ratings, c.people, min_votes=1000)
     decline = series.series_decline(c.titles, c.episodes, c.ratings)
     peaks = careers.early_peak_actors(c.titles, c.credits, c.ratings, c.people)
+    films = successful_titles(c.titles, c.ratings)
+    spoken = languages.original_language(films, c.akas, languages.language_table(c.log("language_lookups")))
+    multilingual = languages.multilingual_actors(films, spoken, c.credits, c.people)
+    played = roles.movie_roles(c.titles, c.crew, c.credits, c.ratings)
+    versatile = roles.comparable_people(roles.role_performance(played, roles.multi_talented(played), c.people))
     pairs = duos.duo_lift(c.titles, c.crew, c.credits, c.ratings, c.people)
     selected = enrichment.top_films_per_group(c.titles, c.ratings)
     leads = enrichment.film_people(selected, c.credits)
@@ -48,6 +54,8 @@ def report_figures(catalog: Catalog) -> DataFrame:
         figures(directors.one_hit_sensitivity(base, strict), "one-hit"),
         figures(series.series_decline_summary(decline), "series"),
         figures(careers.early_peak_summary(peaks), "careers"),
+        figures(languages.english_share(multilingual), "languages"),
+        figures(versatile.where("talents = 'total'").select("people_with_both"), "roles"),
         figures(duos.lift_significance(pairs), "pairs"),
         figures(duos.lift_diagnostics(pairs), "pairs"),
         scope,

@@ -2,15 +2,35 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from reelspark.operators.dedupe import dedupe_by_key
-from reelspark.operators.ranking import global_position, last_value_before, top_k_per_group
+from reelspark.operators.ranking import global_position, last_value_before, quantile_by_place, top_k_per_group, with_place
 from reelspark.operators.stats import bucket_counts
 
 
+def test_quantiles_by_place_match_a_sort(spark):
+    rnd = random.Random(11)
+    rows = [(g, rnd.choice([None, 0.5, rnd.random(), rnd.random()])) for g in "aaab" for _ in range(75)] + [("c", None), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    measures = [quantile_by_place("v", 0.5).alias("half"), quantile_by_place("v", 0.25, interpolate=True).alias("quarter")]
+    found = {r.g: r for r in with_place(df, "v", ["g"]).groupBy("g").agg(*measures).collect()}
+    found["all"] = with_place(df, "v").agg(*measures).first()
+    for g, r in found.items():
+        values = sorted(v for gg, v in rows if v is not None and g in (gg, "all"))
+        if values:
+            assert r.half == values[math.ceil(len(values) / 2) - 1]
+            assert np.isclose(r.quarter, np.quantile(values, 0.25))
+        else:
+            assert r.half is None and r.quarter is None
+    assert set(found) == {"a", "b", "c", "d", "all"}
+    assert with_place(df.limit(0), "v").agg(*measures).first().half is None
+
+
 def test_global_position_matches_a_sort(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice("ab"), f"k{rnd.randrange(10**6):07d}") for _ in range(500)]

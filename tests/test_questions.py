@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelspark.plans import careers, directors, duos, genres, languages, roles, runtime, series
+from reelspark.plans import careers, directors, duos, genres, languages, report, roles, runtime, series
 from reelspark.plans.populations import feature_titles
 from tests.helpers import catalog, credit, movie, person, rating
 
@@ -255,3 +255,16 @@ def test_pair_reports_against_brute_force(spark):
     ext = duos.extreme_pairs(pairs).collect()
     high = sorted(p[p.n_films >= 5].itertuples(), key=lambda r: (-r.lift, r.director, r.actor))[:10]
     assert [r.actor for r in ext if r.side == "highest"] == [r.actor for r in high]
+
+
+def test_share_of_multilingual_actors_with_english(spark):
+    actors = spark.createDataFrame([("en,fr",), ("de,fr",), ("de,en,it",), ("ben,fr",)], "languages string")
+    assert languages.english_share(actors).first()[0] == 0.5
+    assert languages.english_share(actors.limit(0)).first()[0] is None
+
+
+def test_report_has_each_figure_once(spark, sf001):
+    rows = report.report_figures_job(spark, sf001).collect()
+    names = [r.figure for r in rows]
+    assert len(set(names)) == len(names)
+    assert {"languages share_with_english", "roles people_with_both", "careers median_drop"} <= set(names)
