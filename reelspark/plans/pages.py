@@ -8,11 +8,16 @@ that was asked for, through the normalisation and redirect hops the service repo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelspark.functions.sections import plot_section
+from reelspark.plans.catalog import Catalog
+from reelspark.plans.enrichment import candidate_page_names, popular_entities
+
+#: Where the logged pages stand.
+BASE_URL = "https://encyclopedia.example.org/wiki/"
 
 # Words a summary's description or extract start must contain for each kind, in any case.
 TITLE_HINT = r"film|series|television|miniseries|movie|sitcom|drama"
@@ -106,3 +111,17 @@ def resolve_page_titles(responses: DataFrame, base_url: str, retrieved_at: str =
         F.concat(F.lit(base_url), quote_path(F.replace(title, F.lit(" "), F.lit("_")))).alias("source_url"),
         F.col(retrieved_at).alias("retrieved_at"),
     )
+
+
+def match_page_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popular films and people with the first fitting page of the summary log."""
+    c = Catalog.open(spark, data_dir)
+    entities = popular_entities(c.titles, c.ratings, c.credits, c.people)
+    return match_page_summaries(entities, candidate_page_names(entities), c.log("page_summaries"))
+
+
+def resolve_page_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of the response log under the names it was asked for by."""
+    responses = Catalog.open(spark, data_dir).log("page_responses")
+    query = F.struct("normalized", "redirects", "pages")
+    return resolve_page_titles(responses.select(F.struct(query.alias("query")).alias("response"), "retrieved_at"), BASE_URL)

@@ -44,6 +44,8 @@ CATALOG_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+_HOPS = T.ArrayType(_schema(("from", S), ("to", S)))
+
 LOG_SCHEMAS: dict[str, T.StructType] = {
     "language_lookups": _schema(
         ("imdb_id", S), ("item_uri", S), ("language_uri", S), ("iso1", S), ("iso3", S),
@@ -51,6 +53,14 @@ LOG_SCHEMAS: dict[str, T.StructType] = {
     ),
     "article_links": _schema(("id", S), ("article", S), ("retrieved_at", S)),
     "page_texts": _schema(("id", S), ("text", S), ("source_url", S), ("retrieved_at", S)),
+    "page_summaries": _schema(
+        ("page_name", S), ("type", S), ("title", S), ("description", S), ("extract", S),
+        ("revision", S), ("timestamp", S), ("page_url", S), ("fetched_at", S),
+    ),
+    "page_responses": _schema(
+        ("response_id", L), ("titles", T.ArrayType(S)), ("normalized", _HOPS), ("redirects", _HOPS),
+        ("pages", T.ArrayType(_schema(("title", S), ("extract", S)))), ("retrieved_at", S),
+    ),
     "change_messages": _schema(
         ("key", S), ("value", S), ("topic", S), ("partition", I), ("offset", L),
         ("timestamp", T.TimestampType()),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from reelspark.functions import clean_text, intro_section, plot_section, wiki_language_code
-from reelspark.plans import enrichment, languages
+from reelspark.plans import enrichment, languages, pages
 from tests.helpers import catalog, credit, movie, rating
 
 
@@ -110,8 +112,6 @@ def test_candidate_page_names(spark):
 
 
 def test_page_summary_matching(spark):
-    from reelspark.plans import pages
-
     ents = spark.createDataFrame(
         [("tt1", "title", "Alien", "1979"), ("nm1", "person", "Jane Roe", None),
          ("tt2", "title", "Nothing", None)],
@@ -130,8 +130,6 @@ def test_page_summary_matching(spark):
 
 
 def test_page_responses_map_back_through_two_hops(spark):
-    from reelspark.plans import pages
-
     resp = {"query": {"normalized": [{"from": "alien_(film)", "to": "Alien (film)"}],
                       "redirects": [{"from": "Alien (film)", "to": "Alien (1979 film)"}],
                       "pages": [{"title": "Alien (1979 film)", "extract": "Intro\n== Plot ==\nShip."},
@@ -144,3 +142,22 @@ def test_page_responses_map_back_through_two_hops(spark):
     got = {r.id: (r.text, r.source_url) for r in pages.resolve_page_titles(df, "https://x/wiki/", plots=True).collect()}
     assert got["alien_(film)"] == ("Ship.", "https://x/wiki/Alien_%281979_film%29")
     assert got["Odd/Name*~"] == (None, "https://x/wiki/Odd/Name%2A~")
+
+
+def test_page_jobs_read_every_logged_answer(spark, sf001):
+    summaries = spark.read.parquet(f"{sf001}/page_summaries.parquet").collect()
+    latest = {r.page_name: r for r in sorted(summaries, key=lambda r: r.fetched_at)}
+    entities = enrichment.popular_entities_job(spark, sf001).collect()
+    want = {(e.imdb_id, e.kind): None for e in entities}
+    for c in sorted(enrichment.candidate_page_names_job(spark, sf001).collect(), key=lambda c: -c.position):
+        s = latest.get(c.page_name)
+        hint = pages.TITLE_HINT if c.kind == "title" else pages.PERSON_HINT
+        if s and s.type == "standard" and re.search(hint, f"{s.description or ''} {(s.extract or '')[:300]}", re.I):
+            want[c.imdb_id, c.kind] = (s.title, s.revision, s.fetched_at)
+    got = {(r.imdb_id, r.kind): (r.wikipedia_title, r.revision, r.fetched_at) if r.status == "ok" else None
+           for r in pages.match_page_summaries_job(spark, sf001).collect()}
+    assert got == want and None in want.values() and any(want.values())
+
+    responses = spark.read.parquet(f"{sf001}/page_responses.parquet").collect()
+    found = pages.resolve_page_titles_job(spark, sf001).collect()
+    assert sorted((r.id, r.retrieved_at) for r in found) == sorted((t, r.retrieved_at) for r in responses for t in r.titles)
