@@ -12,6 +12,9 @@ over the corpus tables of a folder. Nothing outside this subpackage imports it.
 * ``toxicity``        -- deobfuscated toxicity scores learned from labels.
 * ``line_dedup``      -- repeated and almost repeated lines.
 * ``vector_search``   -- exact top-k inner products with a uniform threshold.
+* ``lexical_search`` -- documents ranked for each item, by exact dense matrix products.
+* ``simhash``        -- groups of near-equal fingerprints, searched with BK-trees.
+* ``periodic_runs``  -- stretches of words that repeat with a period.
 * ``web_archive``     -- WARC records in zipped archives, written and read by ranges.
 
 ``words``, ``frames`` and ``files`` are shared helpers.
