@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.operators.levels import fitted_sums
 from reelspark.operators.pairs import pair_lift, pair_totals, pooled_effect
 from reelspark.operators.ranking import quantile_by_place, with_place
 from reelspark.operators.stats import bucket_counts, pearson
@@ -28,14 +29,20 @@ PAIR_COLUMNS = ["director", "actor", "director_name", "actor_name", "n_films", "
                 "last_year", "duo_avg", "director_other_avg", "actor_other_avg", "baseline", "lift"]
 
 
+def _credited_films(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: DataFrame,
+                    min_votes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rated features, and who directed and who acted in them."""
+    films = rated_titles(feature_titles(titles).select("tconst", "startYear"), ratings, min_votes)
+    films = films.select("tconst", F.col("averageRating").alias("rating"), F.col("startYear").alias("year"))
+    return (films, director_credits(films, crew).withColumnRenamed("nconst", "director"),
+            acting_credits(films, credits).withColumnRenamed("nconst", "actor"))
+
+
 def duo_lift(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: DataFrame,
              people: DataFrame, min_votes: int = 1000, min_films: int = 3,
              min_others: int = 2) -> DataFrame:
     """Director-actor pairs with >= min_films joint films and >= min_others films apart each."""
-    films = rated_titles(feature_titles(titles).select("tconst", "startYear"), ratings, min_votes)
-    films = films.select("tconst", F.col("averageRating").alias("rating"), F.col("startYear").alias("year"))
-    directed = director_credits(films, crew).withColumnRenamed("nconst", "director")
-    acted = acting_credits(films, credits).withColumnRenamed("nconst", "actor")
+    films, directed, acted = _credited_films(titles, crew, credits, ratings, min_votes)
     totals = pair_totals(directed, acted, films, "director", "actor", min_joint=min_films,
                          min_member_films=min_films + min_others, allow_self=False)
     lifted = pair_lift(totals, min_others)
@@ -50,6 +57,23 @@ def duo_lift(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: Da
     )
 
 
+def duo_fixed_effects(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: DataFrame,
+                      duos: DataFrame, min_votes: int = 1000) -> DataFrame:
+    """The pairs of ``duos`` against what the levels of both people predict.
+
+    Every director and every actor has a level, and the levels of all of them are fitted together to
+    the rating of each film by each director and actor in it. So a pair isn't praised for working with
+    people who make good films with everyone. ``effect`` is the pair's mean rating less the sum of
+    its two levels; over everything a person made, these differences cancel out.
+    """
+    films, directed, acted = _credited_films(titles, crew, credits, ratings, min_votes)
+    seen = directed.join(acted, "tconst").where("director != actor").join(films, "tconst")
+    cells = seen.groupBy("director", "actor").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    fitted = fitted_sums(cells, "director", "actor").select("director", "actor", F.col("expected").alias("expected_avg"))
+    return duos.select("director", "actor", "n_films", "duo_avg").join(fitted, ["director", "actor"]).withColumn(
+        "effect", F.col("duo_avg") - F.col("expected_avg"))
+
+
 def size_bucket(n: str = "n_films") -> F.Column:
     """Joint-film-count bucket of a pair: '3', '4-5' or '6+'."""
     return (F.when(F.col(n) == 3, "3").when(F.col(n).between(4, 5), "4-5")
@@ -210,6 +234,11 @@ def duo_lift_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return pairs
 
 
+def duo_fixed_effects_job(spark, data_dir: str) -> DataFrame:
+    c = Catalog.open(spark, data_dir)
+    return duo_fixed_effects(c.titles, c.crew, c.credits, c.ratings, _pairs(spark, data_dir))
+
+
 def duo_lift_by_size_job(spark, data_dir: str) -> DataFrame:
     return duo_lift_by_size(_pairs(spark, data_dir))
 
