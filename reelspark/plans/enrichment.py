@@ -16,7 +16,7 @@ from reelspark.operators.ranking import global_position, top_k_per_group
 from reelspark.operators.stats import interpolated_quantile
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import explode_genres, feature_titles, rated_titles
-from reelspark.sources.sinks import scratch_dir, store
+from reelspark.sources.sinks import scratch_dir, store, write_observed
 
 FIRST_YEAR, LAST_YEAR = 1980, 2025
 NOT_LOOKED_UP = "not looked up yet"
@@ -263,8 +263,43 @@ def text_length_stats(films: DataFrame, leads: DataFrame) -> DataFrame:
     return stats(syn, "synopsis", "synopsis").unionByName(stats(bio, "biography", "biography"))
 
 
+def enrichment_run(catalog: Catalog, out_dir: str) -> DataFrame:
+    """Select films and lead people, attach their texts, and write all seven tables under ``out_dir``.
+
+    Every table is built on the stored ones before it. Returns (result, path, rows). A text without
+    its source or fetch time, or a note beside a text or missing without one, raises.
+    """
+    root = out_dir.rstrip("/")
+    read, rows = catalog.spark.read.parquet, []
+
+    def written(name: str, df: DataFrame, text: str | None = None) -> DataFrame:
+        path, checks = f"{root}/{name}", {}
+        if text:
+            sourced = F.expr("source_url is not null and retrieved_at is not null")
+            checks["wrong"] = F.count_if(F.when(F.col(text).isNull(), F.col("note").isNull()).otherwise(F.col("note").isNotNull() | ~sourced))
+        seen = write_observed(df, path, **checks)
+        if seen.get("wrong"):
+            raise ValueError(f"{seen['wrong']} rows of {name} have a text without lineage, or a note that does not fit")
+        rows.append((name, path, seen["rows"]))
+        return read(path)
+
+    selected = written("selected_films", top_films_per_group(catalog.titles, catalog.ratings))
+    leads = written("selected_people", film_people(selected, catalog.credits))
+    texts = store(texts_with_lineage(catalog.log("article_links"), catalog.log("page_texts")), scratch_dir(catalog.spark, "texts"))
+    films = written("films", enriched_films(selected, texts), "synopsis")
+    people = written("people", enriched_people(leads, catalog.people, texts), "biography")
+    written("films_coverage", films_coverage(films))
+    written("people_coverage", people_coverage(people))
+    written("films_sample_2010", enrichment_sample(films))
+    return catalog.spark.createDataFrame(rows, "result string, path string, rows long")
+
+
 # Jobs over a catalogue folder.
 
+def enrichment_run_job(spark, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return enrichment_run(Catalog.open(spark, data_dir), out_dir or scratch_dir(spark, "enrichment"))
+
+
 class _Enrichment:
     def __init__(self, spark, data_dir: str):
         self.c = Catalog.open(spark, data_dir)

@@ -6,16 +6,13 @@ so no question repeats the cleaning work.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelspark.plans import careers, directors, duos, genres, languages, roles, runtime, series
 from reelspark.plans.catalog import Catalog
 from reelspark.plans.populations import successful_titles
 from reelspark.plans.staging import clean_catalog
-from reelspark.sources.sinks import scratch_dir, write_table
+from reelspark.sources.sinks import scratch_dir, write_results
 
 
 def question_results(c: Catalog) -> dict[str, DataFrame]:
@@ -55,14 +52,7 @@ def exploration_run(catalog: Catalog, out_dir: str) -> DataFrame:
     """Clean once, answer every question, write each result; returns (result, path, rows)."""
     root = out_dir.rstrip("/")
     cleaned, _ = clean_catalog(catalog, f"{root}/cleaned")
-    spark = catalog.spark
-    rows = []
-    for name, df in question_results(cleaned).items():
-        path = f"{root}/results/{name}"
-        write_table(df, path)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("result"), F.lit(path).alias("path"), "rows"))
-    return reduce(DataFrame.unionByName, rows)
+    return write_results(question_results(cleaned), f"{root}/results")
 
 
 # Jobs over a catalogue folder.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelspark.functions.sections import plot_section
+from reelspark.operators.dedupe import logged_time
 from reelspark.plans.catalog import Catalog
 from reelspark.plans.enrichment import candidate_page_names, popular_entities
 
@@ -57,11 +58,11 @@ def match_page_summaries(entities: DataFrame, candidates: DataFrame,
     """Per entity, the first relevant candidate's summary with lineage, or status 'not_found'.
 
     Candidates join the summary log on page name; the first relevant one per entity is a
-    ``min_by`` over candidate position, which combines map-side.
+    ``min_by`` over candidate position, which combines map-side. Of several answers for a name the
+    latest counts, and of those fetched at one time the greatest by its columns in order.
     """
-    latest = summaries.groupBy("page_name").agg(
-        F.max_by(F.struct(*[c for c in summaries.columns if c != "page_name"]),
-                 F.col("fetched_at")).alias("s"))
+    answer = F.struct(*[c for c in summaries.columns if c != "page_name"])
+    latest = summaries.groupBy("page_name").agg(F.max_by(answer, F.struct(logged_time("fetched_at"), answer)).alias("s"))
     joined = candidates.join(latest, "page_name").where(
         relevant(F.col("kind"), F.col("s.type"), F.col("s.description"), F.col("s.extract")))
     first = joined.groupBy("imdb_id", "kind").agg(
@@ -78,6 +79,11 @@ def match_page_summaries(entities: DataFrame, candidates: DataFrame,
     )
 
 
+def match_coverage(matched: DataFrame) -> DataFrame:
+    """Entities of ``match_page_summaries`` per kind and status."""
+    return matched.groupBy("kind", "status").agg(F.count(F.lit(1)).alias("entities"))
+
+
 def quote_path(c: F.Column) -> F.Column:
     """Percent-encode a page title for a URL path, keeping letters, digits and ``_.-~/``."""
     e = F.url_encode(c)
@@ -87,23 +93,34 @@ def quote_path(c: F.Column) -> F.Column:
 
 
 def resolve_page_titles(responses: DataFrame, base_url: str, retrieved_at: str = "retrieved_at",
-                        plots: bool = False) -> DataFrame:
+                        plots: bool = False, titles: str | None = None) -> DataFrame:
     """One row per returned page: the name asked for, its text, the page URL and fetch time.
 
     The asked name follows at most two hops back through the response's normalised and
-    redirected names; when several names lead to one page, each gets a row. ``plots`` keeps only the plot section of each extract (film pages).
+    redirected names; when several names lead to one page, each gets a row. ``titles`` names the column
+    with the names that were asked for; without it, only the ends of these ways count, and a page that
+    was asked for by its own title and by another one keeps the other alone. ``plots`` keeps only the
+    plot section of each extract (film pages).
     """
     q = F.col("response.query")
     hops = F.filter(F.concat(F.coalesce(q["normalized"], F.array()), F.coalesce(q["redirects"], F.array())),
                     lambda p: p["to"].isNotNull() & p["from"].isNotNull())
 
+    def before(name):
+        return F.transform(F.filter("__hops", lambda p: p["to"] == name), lambda p: p["from"])
+
     def back(name):
-        names = F.transform(F.filter("__hops", lambda p: p["to"] == name), lambda p: p["from"])
-        return F.when(F.size(names) > 0, names).otherwise(F.array(name))
+        return F.when(F.size(before(name)) > 0, before(name)).otherwise(F.array(name))
 
-    rows = responses.select(retrieved_at, hops.alias("__hops"), F.explode(q["pages"]).alias("page"))
     title = F.col("page.title")
-    asked = F.explode(F.array_distinct(F.flatten(F.transform(back(title), back))))
+    if titles is None:
+        names = F.flatten(F.transform(back(title), back))
+    else:
+        way = F.concat(F.array(title), before(title), F.flatten(F.transform(before(title), before)))
+        names = F.filter(way, lambda name: F.array_contains("__asked", name))
+    rows = responses.select(retrieved_at, hops.alias("__hops"), (F.lit(None) if titles is None else F.col(titles)).alias("__asked"),
+                            F.explode(q["pages"]).alias("page"))
+    asked = F.explode(F.array_distinct(names))
     text = F.coalesce(F.col("page.extract"), F.lit(""))
     return rows.select(
         asked.alias("id"),
@@ -120,8 +137,12 @@ def match_page_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_page_summaries(entities, candidate_page_names(entities), c.log("page_summaries"))
 
 
+def match_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_coverage(match_page_summaries_job(spark, data_dir))
+
+
 def resolve_page_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of the response log under the names it was asked for by."""
     responses = Catalog.open(spark, data_dir).log("page_responses")
     query = F.struct("normalized", "redirects", "pages")
-    return resolve_page_titles(responses.select(F.struct(query.alias("query")).alias("response"), "retrieved_at"), BASE_URL)
+    return resolve_page_titles(responses.select(F.struct(query.alias("query")).alias("response"), "retrieved_at", "titles"), BASE_URL, titles="titles")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.quality import duplicate_key_count, null_profile, orphan_counts
+from reelspark.operators.quality import null_profile, orphan_counts
 from reelspark.plans.catalog import CATALOG_KEYS, CLEANING_ORDER, Catalog
 from reelspark.sources.catalog import CATALOG_SCHEMAS
 from reelspark.sources.sinks import scratch_dir, store
@@ -22,31 +23,34 @@ def catalog_profile(catalog: Catalog) -> DataFrame:
                   [null_profile(catalog.raw(t), t) for t in CLEANING_ORDER])
 
 
+def filled_columns(df: DataFrame, table: str) -> DataFrame:
+    """Per column of a loaded table: its rows, and the values that are neither null nor blank."""
+    filled = F.col("rows") - F.col("null_count") - F.col("empty_count")
+    return null_profile(df, table).select("table", "column", "rows", filled.alias("filled"))
+
+
 def top_missing_columns(profile: DataFrame, n: int = 5) -> DataFrame:
     """The n profile rows with the highest missing percentage (ties by table, column)."""
     return profile.orderBy(F.col("missing_pct").desc_nulls_last(), "table", "column").limit(n)
 
 
-def _check(table: str, issue: str, counted: DataFrame, detail: str = "") -> DataFrame:
-    return counted.select(F.lit(table).alias("table"), F.lit(issue).alias("issue"),
-                          F.col("count").cast("bigint").alias("count"),
-                          F.lit(detail).alias("detail"))
-
-
-def _rules(df: DataFrame, table: str, rules: list[tuple[str, F.Column, str]]) -> list[DataFrame]:
-    """Several row rules of one table in a single aggregate, then one row per rule."""
-    agg = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"__r{i}")
-                   for i, (_, cond, _) in enumerate(rules)])
-    return [_check(table, issue, agg.select(F.col(f"__r{i}").alias("count")), detail)
-            for i, (issue, _, detail) in enumerate(rules)]
+def _checks(df: DataFrame, table: str, rules: Sequence[tuple[str, F.Column, str]] = ()) -> DataFrame:
+    """Repeated keys of one table and all its row rules, counted in a single scan."""
+    keys = CATALOG_KEYS[table]
+    issues = [("duplicate key " + ",".join(keys), F.count(F.lit(1)) - F.count_distinct(F.struct(*keys)), "")]
+    issues += [(issue, F.count_if(F.coalesce(broken, F.lit(False))), detail) for issue, broken, detail in rules]
+    counted = df.agg(*[count.alias(f"n{i}") for i, (_, count, _) in enumerate(issues)])
+    rows = F.array(*[F.struct(F.lit(issue).alias("issue"), F.col(f"n{i}").alias("count"), F.lit(detail).alias("detail"))
+                     for i, (issue, _, detail) in enumerate(issues)])
+    return counted.select(F.lit(table).alias("table"), F.inline(rows))
 
 
 def quality_report(catalog: Catalog, last_year: int = LAST_VALID_YEAR) -> DataFrame:
     """All 23 checks as (table, issue, count, detail) rows, in one lazy plan.
 
     Orphans count distinct non-null child ids absent from the parent key; duplicates count rows
-    minus distinct keys; rules count rows, with a null comparison not counting. Scans of the
-    same table and the same parent key sets are shared through exchange reuse.
+    minus distinct keys; rules count rows, with a null comparison not counting. One scan of each
+    table serves its repeated keys and all its rules.
     """
     r = catalog.raw
     titles, people = r("title_basics"), r("name_basics")
@@ -72,20 +76,17 @@ def quality_report(catalog: Catalog, last_year: int = LAST_VALID_YEAR) -> DataFr
         F.split_part(F.col("check"), F.lit("|"), F.lit(1)).alias("table"),
         F.split_part(F.col("check"), F.lit("|"), F.lit(2)).alias("issue"),
         F.col("count").cast("bigint").alias("count"), F.lit(orphan).alias("detail"))]
-    for t in CLEANING_ORDER:
-        keys = CATALOG_KEYS[t]
-        checks.append(_check(t, "duplicate key " + ",".join(keys), duplicate_key_count(r(t), keys)))
     c = F.col
-    checks += _rules(titles, "title_basics", [
-        ("endYear < startYear", c("endYear") < c("startYear"), ""),
-        ("runtimeMinutes <= 0 or > 1000", (c("runtimeMinutes") <= 0) | (c("runtimeMinutes") > 1000), ""),
-        (f"startYear > {last_year}", c("startYear") > last_year, "future-dated titles"),
-    ])
-    checks += _rules(people, "name_basics", [("deathYear < birthYear", c("deathYear") < c("birthYear"), "")])
-    checks += _rules(r("title_ratings"), "title_ratings", [
-        ("averageRating outside [1,10]", (c("averageRating") < 1) | (c("averageRating") > 10), "")])
-    checks += _rules(r("title_principals"), "title_principals",
-                     [("ordering is null", c("ordering").isNull(), "")])
+    rules = {
+        "title_basics": [
+            ("endYear < startYear", c("endYear") < c("startYear"), ""),
+            ("runtimeMinutes <= 0 or > 1000", (c("runtimeMinutes") <= 0) | (c("runtimeMinutes") > 1000), ""),
+            (f"startYear > {last_year}", c("startYear") > last_year, "future-dated titles")],
+        "name_basics": [("deathYear < birthYear", c("deathYear") < c("birthYear"), "")],
+        "title_ratings": [("averageRating outside [1,10]", (c("averageRating") < 1) | (c("averageRating") > 10), "")],
+        "title_principals": [("ordering is null", c("ordering").isNull(), "")],
+    }
+    checks += [_checks(r(t), t, rules.get(t, ())) for t in CLEANING_ORDER]
     return reduce(DataFrame.unionByName, checks)
 
 

@@ -7,29 +7,22 @@ a fresh folder under the cluster's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.plans.catalog import CLEANING_ORDER, Catalog
 from reelspark.sources.catalog import CATALOG_SCHEMAS, conform
-from reelspark.sources.sinks import scratch_dir, write_table
+from reelspark.sources.sinks import scratch_dir, write_observed, write_results
 
 
 def stage_catalog(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table unchanged under its fixed schema to ``<out_dir>/<name>``, replacing copies.
 
     Staging always reads its source, never an earlier staged copy, so a rerun gives identical
-    tables. Returns (table, rows) with the rows written, counted from the staged table itself.
+    tables. Returns (table, rows) with the rows written, counted during the write.
     """
-    counts = []
-    for name, df in tables.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        write_table(conform(df, CATALOG_SCHEMAS[name]), path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table"), "rows"))
-    return reduce(DataFrame.unionByName, counts)
+    fitted = {name: conform(df, CATALOG_SCHEMAS[name]) for name, df in tables.items()}
+    return write_results(fitted, out_dir.rstrip("/")).select(F.col("result").alias("table"), "rows")
 
 
 def clean_catalog(catalog: Catalog, out_dir: str) -> tuple[Catalog, DataFrame]:
@@ -38,23 +31,21 @@ def clean_catalog(catalog: Catalog, out_dir: str) -> tuple[Catalog, DataFrame]:
     Each cleaned parent is written and read back before its children are cleaned against it, so
     children join a stored table instead of recomputing the parent's deduplication. Returns the
     cleaned catalogue (read from storage) and the (table, rows_before, rows_after,
-    rows_removed) report.
+    rows_removed) report. Rows are counted while they are written; counting the raw rows reads no
+    column of them.
     """
     spark = catalog.spark
     root = out_dir.rstrip("/")
     stored: dict[str, DataFrame] = {}
+    counts = []
     for name in CLEANING_ORDER:
         so_far = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=stored)
         path = f"{root}/{name}"
-        write_table(so_far.cleaned(name), path)
+        counts.append((name, catalog.raw(name).count(), write_observed(so_far.cleaned(name), path)["rows"]))
         stored[name] = spark.read.parquet(path)
     result = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=dict(stored))
-    report = reduce(DataFrame.unionByName, [
-        catalog.raw(n).agg(F.count(F.lit(1)).alias("rows_before")).select(
-            F.lit(n).alias("table"), "rows_before",
-            stored[n].agg(F.count(F.lit(1))).scalar().alias("rows_after"))
-        for n in CLEANING_ORDER
-    ]).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+    report = spark.createDataFrame(counts, "table string, rows_before long, rows_after long").withColumn(
+        "rows_removed", F.col("rows_before") - F.col("rows_after"))
     return result, report
 
 

@@ -117,20 +117,23 @@ def read_table(spark: SparkSession, root: str, name: str,
     return conform(spark.read.parquet(table_path(root, name)), schema)
 
 
+def dump_name(name: str) -> str:
+    """File name of a table's tab-separated dump: ``title.basics.tsv.gz`` for ``title_basics``."""
+    return f"{name.replace('_', '.')}.tsv.gz"
+
+
 def read_typed_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a (possibly gzip) tab-separated dump with a header under a fixed schema.
 
-    ``\\N`` is null, quotes are literal characters, a field that does not parse becomes null and
-    0/1 flags become booleans. Gzip files are not splittable, so callers reading one large file
-    should repartition before heavy work.
+    Fields are split at tabs and nothing else: quotes and backslashes are literal characters, and an
+    empty field is an empty text. ``\\N`` is null, a field that does not parse becomes null and 0/1 flags
+    become booleans. Gzip files are not splittable, so callers reading one large file should
+    repartition before heavy work.
     """
-    raw = (
-        spark.read.option("sep", "\t").option("header", "true").option("quote", "")
-        .option("nullValue", "\\N").option("mode", "PERMISSIVE")
-        .schema(T.StructType([T.StructField(f.name, S, True) for f in schema.fields]))
-        .csv(path)
-    )
-    return conform(raw, schema)
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.split("value", "\t").alias("fields"))
+    lines = lines.where(F.get("fields", 0) != schema.names[0])  # the header
+    texts = [F.nullif(F.get("fields", i), F.lit("\\N")).alias(name) for i, name in enumerate(schema.names)]
+    return conform(lines.select(*texts), schema)
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -163,7 +166,7 @@ def load_layered(spark: SparkSession, name: str, layers: Sequence[str],
             df = _if_present(spark.read.parquet, f"{root.rstrip('/')}/{name}")
         if df is not None:
             return conform(df, schema) if schema is not None else df
-        for dump in (f"{name.replace('_', '.')}.tsv{end}" for end in (".gz", "") if schema is not None):
+        for dump in (dump_name(name), dump_name(name).removesuffix(".gz")) if schema is not None else ():
             df = _if_present(read_typed_tsv, spark, f"{root.rstrip('/')}/{dump}", schema)
             if df is not None:
                 return df

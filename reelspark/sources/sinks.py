@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,6 +40,40 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def write_observed(df: DataFrame, path: str, **figures: Column) -> dict[str, int]:
+    """Write ``df`` as Parquet like ``write_table`` and return what was seen on the way: its ``rows``, and
+    every aggregate in ``figures``. The table isn't read again for it, and a task that Spark repeats
+    counts once, because the figures belong to the tasks that write."""
+    seen = Observation()
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in figures.items())), path)
+    # A result that turns out empty while it is planned has no figures.
+    return {"rows": 0} | dict.fromkeys(figures, 0) | {k: v for k, v in seen.get.items() if v is not None}
+
+
+def write_results(results: Mapping[str, DataFrame], root: str) -> DataFrame:
+    """Write each result to ``<root>/<name>``, replacing earlier ones: (result, path, rows), a row for each."""
+    written = [(name, f"{root}/{name}", write_observed(df, f"{root}/{name}")["rows"]) for name, df in results.items()]
+    return next(iter(results.values())).sparkSession.createDataFrame(written, "result string, path string, rows long")
+
+
+def write_typed_tsv(df: DataFrame, path: str) -> None:
+    """Write a table as a tab-separated dump that ``read_typed_tsv`` reads back, replacing earlier copies.
+
+    Nulls are ``\\N``, flags 1 and 0, and nothing is quoted or escaped, so tabs and line breaks inside
+    values become spaces. The dump is a folder of gzip parts, each with the header, which many tasks
+    write and read at once.
+    """
+    flat = df.select(*[
+        (F.translate(f.name, "\t\r\n", "   ") if f.dataType.simpleString() == "string"
+         else F.col(f.name).cast("int") if f.dataType.simpleString() == "boolean" else F.col(f.name)).alias(f.name)
+        for f in df.schema.fields])
+    line = F.array_join(F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in flat.columns]), "\t")
+    header = "\t".join(df.columns)
+    flat.select(line.alias(header)).write.mode("overwrite").options(
+        header="true", sep="\n", quote="", escape="", comment="\x01", emptyValue="", compression="gzip",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(path)
+
+
 def write_result_csv(df: DataFrame, path: str, limit: int | None = None,
                      single_file: bool = False) -> None:
     """Write a result as CSV with a header, optionally limited; one file only on request."""
