@@ -40,14 +40,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_observed(df: DataFrame, path: str, **figures: Column) -> dict[str, int]:
+def write_observed(df: DataFrame, path: str, **figures: Column) -> dict[str, int | None]:
     """Write ``df`` as Parquet like ``write_table`` and return what was seen on the way: its ``rows``, and
     every aggregate in ``figures``. The table isn't read again for it, and a task that Spark repeats
     counts once, because the figures belong to the tasks that write."""
     seen = Observation()
     write_table(df.observe(seen, F.count(F.lit(1)).alias("rows"), *(c.alias(name) for name, c in figures.items())), path)
     # A result that turns out empty while it is planned has no figures.
-    return {"rows": 0} | dict.fromkeys(figures, 0) | {k: v for k, v in seen.get.items() if v is not None}
+    return {"rows": 0} | dict.fromkeys(figures) | seen.get
 
 
 def write_results(results: Mapping[str, DataFrame], root: str) -> DataFrame:
