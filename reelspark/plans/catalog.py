@@ -29,6 +29,8 @@ from reelspark.sources.catalog import CATALOG_KEYS, CATALOG_SCHEMAS, LOG_SCHEMAS
 
 # The runtime rule keeps (0, 1000] minutes.
 RUNTIME_LOW, RUNTIME_HIGH = 0, 1000
+#: The columns of credits that questions ask for, in the order in which repeated keys are compared.
+CREDIT_COLUMNS = ["tconst", "ordering", "nconst", "category"]
 # Valid ratings lie in [1, 10].
 RATING_LOW, RATING_HIGH = 1.0, 10.0
 
@@ -82,10 +84,12 @@ def clean_episodes(episodes: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def clean_credits(credits: DataFrame, titles: DataFrame, people: DataFrame) -> DataFrame:
-    """Cleaned credits: one row per (tconst, ordering), for known titles and known people."""
-    c = one_row_per_key(credits, "title_principals")
-    c = drop_orphans(c, "tconst", titles)
-    return drop_orphans(c, "nconst", people)
+    """Cleaned credits: one row per (tconst, ordering), for known titles and known people.
+
+    The title belongs to the key, so unknown titles go before rows are compared; the person doesn't.
+    """
+    c = drop_orphans(nulls_for_blanks(credits), "tconst", titles)
+    return drop_orphans(one_row_per_key(c, "title_principals"), "nconst", people)
 
 
 def clean_akas(akas: DataFrame, titles: DataFrame) -> DataFrame:
@@ -166,12 +170,21 @@ class Catalog:
         return self._cleaned("title_episode",
                              lambda: clean_episodes(self.raw("title_episode"), self._keys("title_basics")))
 
+    def _credits(self, columns: list[str]) -> DataFrame:
+        return clean_credits(self.raw("title_principals").select(columns), self._keys("title_basics"), self._keys("name_basics"))
+
     @property
     def credits(self) -> DataFrame:
-        return self._cleaned(
-            "title_principals",
-            lambda: clean_credits(self.raw("title_principals"), self._keys("title_basics"), self._keys("name_basics")),
-        )
+        """Who did what in which title. Rows of a key that differ only in later columns are alike here,
+        so job and the long characters texts are neither read nor compared."""
+        if "title_principals" in self._clean:
+            return self._clean["title_principals"].select(CREDIT_COLUMNS)
+        return self._cleaned("credits", lambda: self._credits(CREDIT_COLUMNS))
+
+    @property
+    def full_credits(self) -> DataFrame:
+        """Credits with all their columns."""
+        return self._cleaned("title_principals", lambda: self._credits(CATALOG_SCHEMAS["title_principals"].names))
 
     @property
     def akas(self) -> DataFrame:
@@ -184,7 +197,7 @@ class Catalog:
             "title_ratings": lambda: self.ratings,
             "title_crew": lambda: self.crew,
             "title_episode": lambda: self.episodes,
-            "title_principals": lambda: self.credits,
+            "title_principals": lambda: self.full_credits,
             "title_akas": lambda: self.akas,
         }[name]()
 

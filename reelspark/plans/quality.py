@@ -144,7 +144,7 @@ def clean_titles_job(spark, data_dir: str) -> DataFrame:
 
 
 def clean_credits_job(spark, data_dir: str) -> DataFrame:
-    return Catalog.open(spark, data_dir).credits
+    return Catalog.open(spark, data_dir).full_credits
 
 
 def clean_ratings_job(spark, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.plans.catalog import CLEANING_ORDER, Catalog
-from reelspark.sources.catalog import CATALOG_SCHEMAS, conform
-from reelspark.sources.sinks import scratch_dir, write_observed, write_results
+from reelspark.sources.catalog import CATALOG_KEYS, CATALOG_SCHEMAS, conform
+from reelspark.sources.sinks import scratch_dir, store_bucketed, write_results
 
 
 def stage_catalog(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def clean_catalog(catalog: Catalog, out_dir: str) -> tuple[Catalog, DataFrame]:
     """Clean all seven tables, parents first, and write them under ``out_dir``.
 
     Each cleaned parent is written and read back before its children are cleaned against it, so
-    children join a stored table instead of recomputing the parent's deduplication. Returns the
+    children join a stored table instead of recomputing the parent's deduplication. The tables are
+    stored in buckets of the title or person they describe, so questions join them in place. Returns the
     cleaned catalogue (read from storage) and the (table, rows_before, rows_after,
     rows_removed) report. Rows are counted while they are written; counting the raw rows reads no
     column of them.
@@ -41,8 +42,8 @@ def clean_catalog(catalog: Catalog, out_dir: str) -> tuple[Catalog, DataFrame]:
     for name in CLEANING_ORDER:
         so_far = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=stored)
         path = f"{root}/{name}"
-        counts.append((name, catalog.raw(name).count(), write_observed(so_far.cleaned(name), path)["rows"]))
-        stored[name] = spark.read.parquet(path)
+        stored[name], rows = store_bucketed(so_far.cleaned(name), path, CATALOG_KEYS[name][0])
+        counts.append((name, catalog.raw(name).count(), rows))
     result = Catalog(spark, catalog.root, tables=dict(catalog._raw), cleaned=dict(stored))
     report = spark.createDataFrame(counts, "table string, rows_before long, rows_after long").withColumn(
         "rows_removed", F.col("rows_before") - F.col("rows_after"))

@@ -40,6 +40,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def store_bucketed(df: DataFrame, path: str, key: str) -> tuple[DataFrame, int]:
+    """Store ``df`` at ``path`` (replacing earlier copies) in buckets of ``key``; return it and its rows.
+
+    Two tables stored like this join on their keys, or aggregate by them, without moving their rows.
+    There are as many buckets as shuffle partitions, so that either side fits a shuffled one too. The
+    files are plain Parquet; the name that Spark needs to know the buckets by lives for this call only.
+    """
+    spark, seen, name = df.sparkSession, Observation(), f"reelspark_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartition(buckets, key).observe(seen, F.count(F.lit(1)).alias("rows"))
+    dealt.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).saveAsTable(name, format="parquet", path=path)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored, seen.get.get("rows", 0)
+
+
 def write_observed(df: DataFrame, path: str, **figures: Column) -> dict[str, int | None]:
     """Write ``df`` as Parquet like ``write_table`` and return what was seen on the way: its ``rows``, and
     every aggregate in ``figures``. The table isn't read again for it, and a task that Spark repeats
