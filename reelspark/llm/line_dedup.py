@@ -84,17 +84,20 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     split = F.split(F.col(text_col).cast("string"), "\n")
     words = F.filter(F.split("text", _SPACES), lambda w: w != "")
-    lines = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(split).alias("at", "text")).select(
-        "doc", "at", words.alias("words")).filter("size(words) > 0")
-    hashed = lines.select("doc", "at", F.xxhash64("words").alias("line"), F.when(F.size("words") >= LEAST_WORDS, _half_keys(F.col("words"))).alias("halves"))
+    lines = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc"), F.posexplode(split).alias("at", "text"))
+    hashed = stored(lines.select("doc", "at", words.alias("words")).filter("size(words) > 0").select(
+        "doc", "at", F.xxhash64("words").alias("line"), F.when(F.size("words") >= LEAST_WORDS, _half_keys(F.col("words"))).alias("halves")), "line-hashes")
     first = stored(hashed.groupBy("line").agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"),
                                               F.first("halves").alias("halves")), "lines")
 
     halves = first.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a != b").select("half")
     paired = stored(halves.join(shared, "half", "left_semi").select("line").distinct(), "paired-lines")
-    texts = join_stored(lines.select(F.xxhash64("words").alias("line"), "words"), paired, "line", "left_semi").groupBy("line").agg(F.first("words").alias("words"))
-    near = _near_lines(stored(texts.join(first.select("line", "first"), "line"), "line-texts")).select("line").distinct()
+    # Only these lines are read word by word again, where they first stand; rows that repeat an id may hold another line there.
+    places = stored(first.join(paired, "line", "left_semi").select("line", "first.doc", "first.at"), "line-places")
+    texts = join_stored(lines, places, ["doc", "at"], "inner").select("line", F.struct("doc", "at").alias("first"), words.alias("words"))
+    texts = texts.filter(F.xxhash64("words") == F.col("line")).dropDuplicates(["line"])
+    near = _near_lines(stored(texts, "line-texts")).select("line").distinct()
 
     repeated = first.join(near.withColumn("near", F.lit(True)), "line", "left").filter("near or first != last").select(
         "line", F.when(~F.coalesce("near", F.lit(False)), F.col("first")).alias("stays"))
