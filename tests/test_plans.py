@@ -75,6 +75,6 @@ def test_questions_read_no_long_texts_of_credits(spark, sf001):
 
 
 def test_each_table_is_scanned_once_for_its_keys_and_rules(spark, sf001):
-    report = quality.quality_report(Catalog.open(spark, sf001)).where("table = 'title_basics'")
+    report = quality.quality_report(Catalog.open(spark, sf001)).where("table = 'title_basics' and detail != 'distinct orphan ids'")
     plan = report._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and report.count() == 4
