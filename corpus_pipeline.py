@@ -27,13 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that appeared earlier; those that lose all their words go."""
     found = dedup_lines(docs).filter(r"n_dropped = 0 or text rlike '[^\\x20\\x09-\\x0D]'")
-    text = F.col("text")
-    return found.select(F.col("row").withField("text", text).withField("n_chars", F.length(text).cast("long")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-equal group: the one with the smallest id."""
-    copies = stored(near_duplicates(docs).filter("not kept").select("doc_id").distinct(), "copies")
+    """One document of each near-equal group: the one with the smallest id.
+
+    Runs of two words still tell texts apart, and a word changed here and there costs few of them.
+    """
+    copies = stored(near_duplicates(docs, shingle=2).filter("not kept").select("doc_id").distinct(), "copies")
     return join_stored(docs, copies, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -44,8 +49,12 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The chosen documents, with their number of words and the words to take from each."""
-    return mix_documents(docs).select("row.*", "n_tokens", "taken")
+    """The chosen documents, with their number of words and the words to take from each.
+
+    These two columns replace any of the same name.
+    """
+    own = ["n_tokens", "taken"]
+    return mix_documents(docs).select(*(F.col(f"row.`{c}`") for c in docs.columns if c not in own), *own)
 
 
 STAGES = [
