@@ -245,22 +245,20 @@ def coverage_by_role(leads: DataFrame) -> DataFrame:
 
 def text_length_stats(films: DataFrame, leads: DataFrame) -> DataFrame:
     """Word counts of synopses and biographies, one text per entity; words are non-space runs."""
-    syn = films.select("tconst", "synopsis").where(F.col("synopsis").isNotNull()).distinct()
-    bio = leads.select("nconst", "biography").where(F.col("biography").isNotNull()).distinct()
-
     def words(c: str) -> F.Column:
         return F.regexp_count(F.col(c), F.lit(r"(?U)\S+"))
 
-    def stats(df: DataFrame, label: str, c: str) -> DataFrame:
-        w = df.select(words(c).alias("w"))
+    def stats(df: DataFrame, entity: str, c: str) -> DataFrame:
+        # Rows of an entity repeat its text; their lengths are compared, the texts stay where they are.
+        w = df.where(F.col(c).isNotNull()).select(entity, words(c).alias("w")).distinct()
         return w.agg(
-            F.lit(label).alias("text"), F.count(F.lit(1)).alias("count"),
+            F.lit(c).alias("text"), F.count(F.lit(1)).alias("count"),
             interpolated_quantile("w", 0.5).alias("median_words"),
             interpolated_quantile("w", 0.1).alias("p10"),
             interpolated_quantile("w", 0.9).alias("p90"),
             F.max("w").cast("bigint").alias("max"))
 
-    return stats(syn, "synopsis", "synopsis").unionByName(stats(bio, "biography", "biography"))
+    return stats(films, "tconst", "synopsis").unionByName(stats(leads, "nconst", "biography"))
 
 
 def enrichment_run(catalog: Catalog, out_dir: str) -> DataFrame:
