@@ -1,9 +1,10 @@
 """Web pages as WARC records in ZIP-packaged archives, and a reader that fetches records by range.
 
 An archive is a ZIP file of stored (uncompressed) members: ``archive/data.warc.gz``, one gzip member
-per record, and ``indexes/index.cdx``, one line per record with its place. The reader looks up the
-end of the ZIP file, its central directory and, for large files, their ZIP64 forms, then reads the
-index and the wanted records where they lie; nothing is unpacked.
+per record, and ``indexes/index.cdxj``, one line per record with its place. The reader looks up the
+end of the ZIP file, its central directory and, for large files, their ZIP64 forms, cuts the record
+files into ranges where the index says that records begin, and reads the ranges where they lie;
+nothing is unpacked. Archives of other writers are read too, record files without an index whole.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import json
 import struct
 import uuid
@@ -25,11 +27,13 @@ from reelspark.llm.files import open_folder
 from reelspark.llm.frames import stored
 from reelspark.sources.sinks import scratch_dir
 
-WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdx"
+WARC_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 #: An archive is closed once it holds this many bytes of records.
 ARCHIVE_BYTES = 256 << 20
-#: Records that a reading task fetches from one archive.
-RANGE_RECORDS = 2000
+#: Bytes of a record file after which the next range begins.
+RANGE_BYTES = 4 << 20
+#: Bytes of payloads and number of records that leave a reading task together.
+BATCH_BYTES, BATCH_RECORDS = 8 << 20, 1000
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -59,21 +63,69 @@ def warc_record(page_id: int | None, url: str | None, html: str | None, refers_t
     return head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(raw: bytes) -> dict:
-    """Fields of a record that ``warc_record`` describes, with the payload's own size and digest."""
-    head, _, rest = raw.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])["Content-Length"])
-    kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if kind == "response" and (len(payload) != size or payload_digest(payload) != digest):
-        raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    number = lambda text: int(text) if text is not None else None
-    return {"page_id": number(fields.get("X-Page-ID")), "payload_bytes": size, "payload_digest": digest, "record_type": kind,
-            "refers_to": number(fields.get("WARC-Refers-To", "").removeprefix("<urn:page:").rstrip(">") or None),
-            "url": json.loads(f'"{fields["WARC-Target-URI"]}"') if "WARC-Target-URI" in fields else None,
-            "payload": payload if kind == "response" else None}
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    pairs = (line.decode("utf-8", "replace").partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
+
+
+def _address(text: str | None) -> str | None:
+    """An address as ``warc_record`` escapes it; any other text as it stands."""
+    try:
+        return text and json.loads(f'"{text}"')
+    except ValueError:
+        return text
+
+
+def read_records(source: io.BufferedIOBase) -> Iterator[dict]:
+    """Every record of a stream of WARC records, with its payload's size and digest.
+
+    The payload of an HTTP message is its body, of any other record its block. A revisit has none;
+    its size and digest are those that it states.
+    """
+    while line := source.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError("no WARC record where one should begin")
+        fields = _fields([*iter(lambda: source.readline().rstrip(b"\r\n"), b"")])
+        kind, name, length = fields["warc-type"], fields.get("warc-record-id"), int(fields["content-length"])
+        payload, http = source.read(length), {}
+        if len(payload) != length:
+            raise ValueError(f"record {name} is cut short")
+        if fields.get("content-type", "").startswith("application/http"):
+            head, _, payload = payload.partition(b"\r\n\r\n")
+            http = _fields(head.split(b"\r\n")[1:])
+        stated = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        size, digest = len(payload), payload_digest(payload)
+        if kind == "revisit":
+            size, digest, payload = _number(http.get("content-length")), stated, None
+        elif "x-page-id" in fields and digest != stated:
+            raise ValueError(f"record {name} is damaged")
+        page = fields.get("warc-refers-to", "").removeprefix("<urn:page:").rstrip(">")
+        yield {"page_id": _number(fields.get("x-page-id")), "payload_bytes": size, "payload_digest": digest, "record_type": kind,
+               "refers_to": _number(page), "url": _address(fields.get("warc-target-uri")), "payload": payload}
+
+
+class _Part(io.RawIOBase):
+    """Bytes ``at:stop`` of a seekable file."""
+
+    def __init__(self, file, at: int, stop: int):
+        self.file, self.at, self.stop = file, at, stop
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into) -> int:
+        self.file.seek(self.at)
+        got = self.file.read(min(len(into), self.stop - self.at))
+        into[: len(got)] = got
+        self.at += len(got)
+        return len(got)
 
 
 class Archive:
@@ -115,15 +167,36 @@ class Archive:
                 yield name, (offset, packed)
             at += 46 + n_name + n_extra + n_note
 
-    def read(self, name: str, start: int = 0, length: int | None = None) -> bytes:
-        """Bytes ``start:start + length`` of a stored member."""
+    def open(self, name: str, start: int = 0, length: int | None = None) -> io.BufferedReader:
+        """Bytes ``start:start + length`` of a stored member, as a stream."""
         offset, size = self.members[name]
         n_name, n_extra = struct.unpack("<2H", self._at(offset + 26, 4))
-        return self._at(offset + 30 + n_name + n_extra + start, size - start if length is None else length)
+        begin = offset + 30 + n_name + n_extra
+        return io.BufferedReader(_Part(self.file, begin + start, begin + (size if length is None else start + length)), 1 << 20)
+
+    def ranges(self) -> Iterator[tuple[str, int, int]]:
+        """(member, start, length) of pieces of the record files that begin where a record does.
+
+        An index only says where to cut, so records that it leaves out are in a range all the same.
+        """
+        cuts = {name: [] for name in self.members if name.endswith((".warc", ".warc.gz"))}
+        files = {name.rsplit("/", 1)[-1]: name for name in cuts}
+        for index in (name for name in self.members if name.endswith((".cdxj", ".cdx"))):
+            for line in self.open(index):
+                place = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+                if place.get("filename") in files:
+                    cuts[files[place["filename"]]].append(int(place["offset"]))
+        for name, places in cuts.items():
+            size, start = self.members[name][1], 0
+            for at in sorted(places):
+                if at - start >= RANGE_BYTES:
+                    yield name, start, at - start
+                    start = at
+            yield name, start, size - start
 
 
 def _writer(folder: str):
-    """Tasks pack their pages into archives and return a row per range of records."""
+    """Tasks pack their pages into archives and return the names of these."""
     def run(batches):
         system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
@@ -136,31 +209,48 @@ def _writer(folder: str):
                     while row is not None and at < ARCHIVE_BYTES:
                         record = gzip.compress(warc_record(*row), 6, mtime=0)
                         member.write(record)
-                        places.append(f"{at} {len(record)}")
+                        place = {"offset": str(at), "length": str(len(record)), "filename": WARC_MEMBER.rsplit("/", 1)[-1]}
+                        places.append(f"- 19700101000000 {json.dumps(place)}\n")
                         at += len(record)
                         row = next(rows, None)
-                packed.writestr(INDEX_MEMBER, "\n".join(places))
-            first = list(range(0, len(places), RANGE_RECORDS))
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(first)), pa.array(first, pa.int64())], ["archive", "first"])
+                packed.writestr(INDEX_MEMBER, "".join(places))
+            yield pa.RecordBatch.from_arrays([pa.array([name])], ["archive"])
     return run
 
 
-def _reader(folder: str):
-    """Tasks fetch a range of records: the index first, then the bytes that hold the range."""
+def _lister(folder: str):
+    """Tasks look up the record ranges of archives."""
     def run(batches):
         system, path = open_folder(folder)
-        for batch in batches:
-            for name, first in zip(*(c.to_pylist() for c in batch.columns)):
-                where = f"{path}/{name}"
-                with system.open_input_file(where) as file:
-                    archive = Archive(file, system.get_file_info(where).size)
-                    index = archive.read(INDEX_MEMBER).decode().split("\n")[first : first + RANGE_RECORDS]
-                    for at, length in (map(int, line.split()) for line in index):
-                        r = parse_record(gzip.decompress(archive.read(WARC_MEMBER, at, length)))
-                        yield pa.RecordBatch.from_pylist([r], _RECORD)
+        for name in (name for b in batches for name in b.column(0).to_pylist()):
+            with system.open_input_file(f"{path}/{name}") as file:
+                found = [(name, *place) for place in Archive(file, file.size()).ranges()]
+            yield pa.RecordBatch.from_pylist([dict(zip(_RANGE.names, r)) for r in found], _RANGE)
     return run
 
 
+def _reader(folder: str):
+    """Tasks read ranges of records where they lie."""
+    def records(batches):
+        system, path = open_folder(folder)
+        for name, member, start, length in (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))):
+            with system.open_input_file(f"{path}/{name}") as file:
+                part = Archive(file, file.size()).open(member, start, length)
+                yield from read_records(gzip.GzipFile(fileobj=part) if member.endswith(".gz") else part)
+
+    def run(batches):
+        held, size = [], 0
+        for r in records(batches):
+            held.append(r)
+            size += len(r["payload"] or b"")
+            if size >= BATCH_BYTES or len(held) == BATCH_RECORDS:
+                yield pa.RecordBatch.from_pylist(held, _RECORD)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, _RECORD)
+    return run
+
+
+_RANGE = pa.schema([("archive", pa.string()), ("member", pa.string()), ("start", pa.int64()), ("length", pa.int64())])
 _RECORD = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                      ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())])
 
@@ -168,7 +258,7 @@ _RECORD = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("p
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html") -> DataFrame:
     """Write one record per page into archives under ``folder``; returns the stored list of their
-    record ranges (archive, first).
+    names (archive).
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with the largest id is a
     response and the others revisit it; smaller payloads are all responses. A null page text is an
@@ -182,19 +272,32 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col:
               .filter("newest != oldest").select("key", "newest"))
     linked = rows.withColumn("key", key).join(newest, "key", "left").select(
         "page_id", "url", "html", F.when(F.col("newest") != F.col("page_id"), F.col("newest")).alias("refers_to"))
-    return stored(linked.mapInArrow(_writer(folder), "archive string, first long"), "archives")
+    return stored(linked.mapInArrow(_writer(folder), "archive string"), "archives")
+
 
+def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Every record of the named archives (archive) under ``folder``: page id, payload size and
+    digest, record type, the page a revisit refers to, address, and the payload.
 
-def read_archives(ranges: DataFrame, folder: str) -> DataFrame:
-    """The records of the given ranges: page id, payload size and digest, record type, the page a
-    revisit refers to, address, and the payload of responses."""
-    return ranges.repartition("archive", "first").mapInArrow(
+    Other writers' archives may hold further kinds of records; what a record does not state is null.
+    Ranges are dealt out one by one, so that a few large archives keep many tasks busy.
+    """
+    names = archives.select("archive")
+    ranges = stored(names.repartition(_tasks(names)).mapInArrow(
+        _lister(folder), "archive string, member string, start long, length long"), "ranges")
+    return ranges.repartition(_tasks(ranges)).mapInArrow(
         _reader(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, url string, payload binary")
 
 
+def _tasks(rows: DataFrame) -> int:
+    """A task per row, and from some number of rows on a growing share of them."""
+    n, slots = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n, max(4 * slots, n // 16)))
+
+
 def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every row of ``pages`` and report each record as read back."""
     archives = scratch_dir(spark, "web-archives")
-    ranges = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    return read_archives(ranges, archives).drop("url", "payload")
+    names = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
+    return read_archives(names, archives).drop("url", "payload")
