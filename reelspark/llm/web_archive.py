@@ -229,7 +229,7 @@ def _lister(folder: str):
     return run
 
 
-def _reader(folder: str):
+def _reader(folder: str, payloads: bool):
     """Tasks read ranges of records where they lie."""
     def records(batches):
         system, path = open_folder(folder)
@@ -241,8 +241,8 @@ def _reader(folder: str):
     def run(batches):
         held, size = [], 0
         for r in records(batches):
-            held.append(r)
             size += len(r["payload"] or b"")
+            held.append(r if payloads else r | {"payload": None})
             if size >= BATCH_BYTES or len(held) == BATCH_RECORDS:
                 yield pa.RecordBatch.from_pylist(held, _RECORD)
                 held, size = [], 0
@@ -275,10 +275,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, id_col:
     return stored(linked.mapInArrow(_writer(folder), "archive string"), "archives")
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Every record of the named archives (archive) under ``folder``: page id, payload size and
     digest, record type, the page a revisit refers to, address, and the payload.
 
+    Without ``payloads`` they are read and digested, but stay in the reading tasks: that column is null.
     Other writers' archives may hold further kinds of records; what a record does not state is null.
     Ranges are dealt out one by one, so that a few large archives keep many tasks busy.
     """
@@ -286,7 +287,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ranges = stored(names.repartition(_tasks(names)).mapInArrow(
         _lister(folder), "archive string, member string, start long, length long"), "ranges")
     return ranges.repartition(_tasks(ranges)).mapInArrow(
-        _reader(folder), "page_id long, payload_bytes long, payload_digest string, record_type string, "
+        _reader(folder, payloads), "page_id long, payload_bytes long, payload_digest string, record_type string, "
         "refers_to long, url string, payload binary")
 
 
@@ -300,4 +301,4 @@ def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every row of ``pages`` and report each record as read back."""
     archives = scratch_dir(spark, "web-archives")
     names = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), archives)
-    return read_archives(names, archives).drop("url", "payload")
+    return read_archives(names, archives, payloads=False).drop("url", "payload")
