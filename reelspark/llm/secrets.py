@@ -40,7 +40,7 @@ ALLOWED = (
 )
 
 
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -57,14 +57,14 @@ def located(text: Column, pattern: str) -> Column:
 
         def ends(size: Column) -> Column:
             blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(size), F.lit(1)), F.lit(256)), lambda b: total(F.slice(size, b, 256)))
-            return _with(blocks, lambda sums: F.transform(both["found"], lambda m, i: F.struct(
+            return with_value(blocks, lambda sums: F.transform(both["found"], lambda m, i: F.struct(
                 (total(F.slice(sums, 1, F.floor(i / 256).cast("int"))) + total(F.slice(size, i - i % 256 + 1, i % 256 + 1))).alias("end"),
                 m.alias("match"))))
 
-        return F.transform(_with(sizes, ends), lambda x: F.struct(
+        return F.transform(with_value(sizes, ends), lambda x: F.struct(
             (x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), x["match"].alias("match")))
 
-    return _with(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps")), place)
+    return with_value(F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps")), place)
 
 
 def hot_span(run: Column, least: Column) -> Column:
@@ -81,14 +81,14 @@ def hot_span(run: Column, least: Column) -> Column:
             changed = F.when(come == go, 0.0).otherwise(
                 at(come, 1) - at(come, 0) + F.when(go < 0, 0.0).otherwise(at(F.greatest(go, F.lit(0)), -1) - at(F.greatest(go, F.lit(0)), 0)))
             counts = F.transform(s["counts"], lambda c, k: c + F.when(k == come, 1).otherwise(0) - F.when(k == go, 1).otherwise(0))
-            return _with(s["sum"] + changed, lambda total: _with(
+            return with_value(s["sum"] + changed, lambda total: with_value(
                 (i >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= least), lambda hot: F.struct(
                     counts.alias("counts"), total.alias("sum"), F.when(hot & (s["first"] == 0), i).otherwise(s["first"]).alias("first"),
                     F.when(hot, i).otherwise(s["last"]).alias("last"))))
 
         return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
-    return _with(F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.ascii(F.substr(run, i, F.lit(1)))), slide)
+    return with_value(F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.ascii(F.substr(run, i, F.lit(1)))), slide)
 
 
 def _kinds(spans: Column, kind: str, order: int) -> Column:
@@ -102,7 +102,7 @@ def entropy_spans(text: Column) -> Column:
 
     def pieces(r: Column) -> Column:
         least = F.when(r["match"].rlike("^[0-9A-Fa-f]+$"), LEAST_HEX).otherwise(LEAST_OTHER)
-        return F.transform(F.sequence(F.lit(0), F.length(r["match"]) - WINDOW, F.lit(PIECE)), lambda p: _with(
+        return F.transform(F.sequence(F.lit(0), F.length(r["match"]) - WINDOW, F.lit(PIECE)), lambda p: with_value(
             hot_span(F.substr(r["match"], p + 1, F.lit(PIECE + WINDOW - 1)), least), lambda h: F.struct(
                 (r["start"] + p + h["first"] - WINDOW).alias("start"), (r["start"] + p + h["last"]).alias("end"), h["last"].alias("last"))))
 
