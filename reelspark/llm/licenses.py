@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,27 +100,40 @@ def _anchors(text: str, least: float) -> list[str]:
     return sorted(bigrams, key=lambda b: (-max(map(len, b.split())), b))[: may_lack + 1]
 
 
+def _either(bigrams: list[str]) -> str:
+    """A pattern for texts with any of the bigrams, grouped by first letter and first word so that most
+    words fail at once."""
+    def grouped(items, key, body):
+        return "(?:" + "|".join(re.escape(k) + body(list(same)) for k, same in groupby(sorted(items), key)) + ")"
+
+    def after(pairs):
+        return grouped(pairs, lambda p: p[0][1:], lambda same: r"[^\p{L}\p{N}]+(?:" + "|".join(re.escape(b) for _, b in same) + ")")
+
+    return r"(?i)(?<![\p{L}\p{N}])" + grouped([b.split() for b in bigrams], lambda p: p[0][0], after) + r"(?![\p{L}\p{N}])"
+
+
 def notice_windows(text: Column, templates=TEMPLATES, least: float = 0.8) -> Column:
     """Structs (dice, license) of the notices found by windows at their anchors, wherever lines break."""
     places = [(b, at, i) for i, (_, t) in enumerate(templates) for b in _anchors(t, least) for at, x in enumerate(_in_order(t)) if x == b]
     anchors = sorted({b for b, *_ in places})
-    hint = r"(?i)\b(?:" + "|".join(sorted({max(b.split(), key=len) for b in anchors})) + r")\b"
+    hint = _either(anchors)
     known = F.array(*(F.struct(F.lit(b).alias("bigram"), F.lit(at).alias("at"), F.lit(i).alias("notice")) for b, at, i in places))
     notices = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(_bigrams(t)).alias("bigrams"), F.lit(len(_in_order(t))).alias("length"))
                         for name, t in templates))
 
     def search(pairs: Column) -> Column:
         hits = F.filter(F.transform(pairs, lambda b, i: F.when(b.isin(anchors), F.struct(b.alias("bigram"), i.alias("at")))), lambda h: h.isNotNull())
+        # Start and notice as one number, as Spark tells distinct numbers apart by hashing.
         laid = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
             F.filter(known, lambda k: k["bigram"] == h["bigram"]),
-            lambda k: F.struct(F.greatest(h["at"] - k["at"], F.lit(0)).alias("start"), k["notice"].alias("notice"))))))
+            lambda k: F.greatest(h["at"] - k["at"], F.lit(0)).cast("long") * len(templates) + k["notice"]))))
 
         def compare(window: Column, notice: Column) -> Column:
             return F.struct((2.0 * F.size(F.array_intersect(window, notice["bigrams"])) / (F.size(window) + F.size(notice["bigrams"]))).alias("dice"),
                             notice["license"].alias("license"))
 
-        return F.transform(laid, lambda w: with_value(F.element_at(notices, w["notice"] + 1), lambda n: with_value(
-            F.array_distinct(F.slice(pairs, w["start"] + 1, n["length"])), lambda window: compare(window, n))))
+        return F.transform(laid, lambda w: with_value(F.element_at(notices, (w % len(templates)).cast("int") + 1), lambda n: with_value(
+            F.array_distinct(F.slice(pairs, F.floor(w / len(templates)).cast("int") + 1, n["length"])), lambda window: compare(window, n))))
 
     words = F.filter(F.split(F.lower(text), _BREAKS), lambda w: w != "")
     pairs = with_value(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
