@@ -131,3 +131,13 @@ def test_exploration_run_writes_every_result_once(spark, data_root, tmp_out):
         assert spark.read.parquet(path).count() == rows
     for name in CLEANING_ORDER:
         assert os.path.isdir(os.path.join(out, "cleaned", name))
+
+
+def test_cleaned_tables_stay_spread_over_all_partitions(spark):
+    """Small-looking partitions aren't merged into one task, whose sorts would hold all their rows."""
+    ids = [f"tt{i}" for i in range(200)]
+    c = catalog(spark, title_basics=[movie(i) for i in ids], title_ratings=[rating(i, 7.0) for i in ids],
+                name_basics=[person(f"nm{i}") for i in range(200)])
+    for table in (c.titles, c.ratings, c.people):
+        rows = table.groupBy(F.spark_partition_id().alias("part")).count().collect()
+        assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in rows) == 200
