@@ -10,6 +10,7 @@ labelled toxic texts hold far more often than clean ones.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -17,11 +18,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reelspark.llm.frames import annotated
+from reelspark.llm.frames import annotated, join_stored, stored
 from reelspark.llm.language_model import fold, merge_counts
 
 #: Letters that digits and signs stand for.
@@ -36,6 +38,7 @@ GRAMS = (5, 8)
 
 _SPACED = re.compile(r"(?<!\S)(?:[a-z0-9@$!|+][ ._*-]){2,}[a-z0-9@$!|+](?![a-z0-9])")
 _ODD = re.compile(r"[a-z][01345789@$!|+]|[01345789@$!|+][a-z]|([a-z])\1\1")
+_WORD = re.compile(r"(?<![^\s])[a-z]+(?![^\s.,;:?!])")
 _RUN = re.compile(r"(.)\1{3,}")
 _LETTER, _SIGN, _GAP, _WHITE = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[97:123] = True
@@ -55,12 +58,13 @@ class Letters:
         self.log = np.log((counts + 0.1) / (counts + 0.1).sum(2, keepdims=True)).tolist()
 
     @staticmethod
-    def counted(texts: list[str]) -> np.ndarray:
-        counts = np.zeros((27, 27, 27))
-        for word in re.findall(r"(?<![^\s])[a-z]+(?![^\s.,;:?!])", " ".join(texts).lower()):
-            x = np.frombuffer(b"``" + word.encode() + b"`", np.uint8) - 96
-            np.add.at(counts, (x[:-2], x[1:-1], x[2:]), 1)
-        return counts
+    def counted(words: Counter[str]) -> np.ndarray:
+        """Trigrams of counted words, as one array of 27 * 27 * 27 places."""
+        x = np.frombuffer("".join(f"``{w}`" for w in words).encode(), np.uint8).astype(np.int64) - 96
+        times = np.repeat(list(words.values()), [len(w) + 3 for w in words])
+        place = (x[:-2] * 27 + x[1:-1]) * 27 + x[2:]
+        inside = (x[1:-1] > 0) | (x[2:] > 0)  # the others cross from one word into the next
+        return np.bincount(place[inside], times[:-2][inside], 27**3)
 
     def read(self, written: str) -> str:
         """The likeliest word behind a disguised stretch."""
@@ -200,76 +204,132 @@ def _held(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(packed[:, i:j])
 
 
-def _counted(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct strings of all texts and how many texts hold each, merged a few texts at a time."""
-    keys, counts, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-    for strings in _held(texts):
-        keys.append(strings)
-        counts.append(np.ones(len(strings), np.int64))
-        held += len(strings)
-        if held > 1_000_000:
-            k, c = merge_counts(keys, counts)
-            keys, counts, held = [k], [c], 0
-    return merge_counts(keys, counts)
+def _strings(known: Broadcast | None = None):
+    """A task that counts how many of its texts hold each string, or each ``known`` one."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def handed(k, c):
+            return pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], ["string", "n"])
+
+        keys, counts, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        for batch in batches:
+            for strings in _held(batch.column("text")):
+                strings = strings[strings > 0]
+                if known is not None:
+                    strings = strings[_places(known.value, strings)[1]]
+                keys.append(strings)
+                counts.append(np.ones(len(strings), np.int64))
+                held += len(strings)
+                if held > 2_000_000:
+                    k, c = merge_counts(keys, counts)
+                    if len(k) > 1_000_000:
+                        yield handed(k, c)
+                        k, c = k[:0], c[:0]
+                    keys, counts, held = [k], [c], len(k)
+        yield handed(*merge_counts(keys, counts))
+    return run
+
+
+def _places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted ``keys`` would hold each asked key, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(asked), int), np.zeros(len(asked), bool)
+    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return place, keys[place] == asked
+
+
+def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task that counts the letter trigrams of its plain words."""
+    total = np.zeros(27**3)
+    for batch in batches:
+        words: Counter[str] = Counter()
+        for text in batch.column("text").to_pylist():
+            words.update(_WORD.findall(text.lower()))
+        if words:
+            total += Letters.counted(words)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
+
+
+def _points(evidence: Broadcast):
+    """A task that gives each text's evidence with its label."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = evidence.value.gathered(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("toxic")], ["best", "total", "toxic"])
+    return run
+
+
+def _fitted_scale(points: DataFrame, rate: float, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Newton steps of a logistic regression on stored points; each step is one sum over all of them."""
+    share = F.col("n") * F.when(F.col("toxic"), rate / n_toxic).otherwise((1 - rate) / n_clean) * (n_toxic + n_clean)
+    x, ridge, scale = [F.lit(1.0), F.col("best"), F.col("total")], np.diag([0.1, 1.0, 1.0]), np.zeros(3)
+    upper = [(i, j) for i in range(3) for j in range(i, 3)]
+    for _ in range(50):
+        z = sum((c * float(w) for c, w in zip(x, scale)), F.lit(0.0))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
+        rows = points.select(*(c.alias(f"x{i}") for i, c in enumerate(x)), ((p - F.col("toxic").cast("double")) * share).alias("off"),
+                             (p * (1 - p) * share).alias("bend"))
+        sums = rows.agg(*(F.sum(F.col("off") * F.col(f"x{i}")) for i in range(3)),
+                        *(F.sum(F.col("bend") * F.col(f"x{i}") * F.col(f"x{j}")) for i, j in upper)).first()
+        bend = np.zeros((3, 3))
+        for (i, j), value in zip(upper, sums[3:]):
+            bend[i, j] = bend[j, i] = value
+        step = np.clip(np.linalg.solve(bend + ridge, np.array(sums[:3]) + ridge @ scale), -2, 2)
+        scale = scale - step
+        if np.abs(step).max() < 1e-7:
+            break
+    return scale
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> Evidence:
+    """Fit on every labelled document, copies of a text once. Labels of other documents than ``docs``
+    count for nothing."""
+    docs = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    labels = labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("label")).dropna().groupBy("doc").agg(F.max("label").alias("label"))
+    labels = stored(labels, "labels")
+    n, marked = labels.join(docs.select("doc"), "doc", "left_semi").agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    texts = join_stored(docs, labels, "doc", "inner").groupBy("text").agg((F.min("label") != 0).alias("toxic"))
+    return fit(stored(texts, "labelled"), (marked + 1) / (n + 2))
 
 
-def fit(texts: list[str], toxic: np.ndarray, rate: float) -> Evidence:
-    """Learn from labelled texts; ``rate`` is the share of toxic texts to expect.
+def fit(texts: DataFrame, rate: float) -> Evidence:
+    """Learn from all of the distinct ``texts`` (text, toxic: boolean), read several times; ``rate`` is
+    the share of toxic texts to expect.
 
     A string's weight is a cautious log ratio: how much more often toxic texts hold it, less two and
-    a half standard errors. Copies of a text count once.
+    a half standard errors. Strings of toxic texts are counted first; clean texts are then searched
+    only for those that could still be evidence.
     """
-    first = {t: i for i, t in reversed(list(enumerate(texts)))}
-    texts, toxic = list(first), toxic[list(first.values())].astype(bool)
-    letters = Letters.counted(texts)
-    column, n_toxic, n_clean = pa.array(texts, pa.string()), int(toxic.sum()), int((~toxic).sum())
+    n_toxic, n_clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    sc, text = texts.sparkSession.sparkContext, texts.select("text")
+    letters = np.zeros(27**3)
+    for place, count in text.mapInArrow(_trigrams, "place long, n double").groupBy("place").agg(F.sum("n")).collect():
+        letters[place] = count
+    letters = letters.reshape(27, 27, 27)
     if not n_toxic or not n_clean:
         return Evidence(np.empty(0, np.uint64), np.empty(0), np.array([np.log(rate / (1 - rate)), 0, 0]), letters)
 
-    def weigh(n1, n0):
-        return (np.log((n1 + 0.5) / (n_toxic + 1)) - np.log((n0 + 0.5) / (n_clean + 1))
-                - 2.5 * np.sqrt(1 / (n1 + 0.5) + 1 / (n0 + 0.5)))
-
-    grams, n1 = _counted(column.filter(pa.array(toxic)))
-    keep = (weigh(n1, 0) > 1) & (grams > 0)  # the others fall short even if no clean text holds them
-    grams, n1 = grams[keep], n1[keep]
-    n0 = np.zeros(len(grams))
-    for strings in _held(column.filter(pa.array(~toxic))) if len(grams) else ():
-        place = np.minimum(np.searchsorted(grams, strings), len(grams) - 1)
-        n0[place[grams[place] == strings]] += 1
-    weight = weigh(n1, n0)
-    keep = weight > 1
-    made = Evidence(grams[keep], weight[keep], np.zeros(3), letters)
-    x = np.column_stack((np.ones(len(toxic)), made.gathered(column)))
-    share = np.where(toxic, rate / toxic.sum(), (1 - rate) / (~toxic).sum()) * len(x)
-    ridge = np.diag([0.1, 1.0, 1.0])
-    for _ in range(50):  # Newton steps of a logistic regression
-        p = 1 / (1 + np.exp(-np.clip(x @ made.scale, -30, 30)))
-        slope = x.T @ ((p - toxic) * share) + ridge @ made.scale
-        bend = (x * (p * (1 - p) * share)[:, None]).T @ x + ridge
-        made.scale = made.scale - np.clip(np.linalg.solve(bend, slope), -2, 2)
+    def weigh(n1: Column, n0: Column) -> Column:
+        return (F.log((n1 + 0.5) / (n_toxic + 1)) - F.log((n0 + 0.5) / (n_clean + 1))
+                - 2.5 * F.sqrt(1 / (n1 + 0.5) + 1 / (n0 + 0.5)))
+
+    def counted(rows: DataFrame, known: Broadcast | None = None) -> DataFrame:
+        return rows.select("text").mapInArrow(_strings(known), "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+
+    # Strings left out here fall short even if no clean text holds them.
+    likely = stored(counted(texts.where("toxic")).where(weigh(F.col("n"), F.lit(0)) > 1), "strings")
+    known = sc.broadcast(np.sort(likely.select("string").toArrow().column(0).to_numpy().view(np.uint64)))
+    clean = counted(texts.where("not toxic"), known).withColumnRenamed("n", "n0")
+    weight = weigh(F.col("n"), F.coalesce("n0", F.lit(0)))
+    kept = likely.join(clean, "string", "left").select("string", weight.alias("weight")).where("weight > 1").toArrow()
+    grams, weights = kept.column(0).to_numpy().view(np.uint64), kept.column(1).to_numpy()
+    order = np.argsort(grams)
+    made = Evidence(grams[order], weights[order], np.zeros(3), letters)
+    points = texts.select("text", "toxic").mapInArrow(_points(sc.broadcast(made)), "best double, total double, toxic boolean")
+    made.scale = _fitted_scale(stored(points.groupBy("best", "total", "toxic").agg(F.count(F.lit(1)).alias("n")), "points"), rate, n_toxic, n_clean)
     return made
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-          rows_per_label: int = 2_500) -> Evidence:
-    """Fit on at most about ``rows_per_label`` labelled documents of either label, drawn by a hash
-    of the id, so the sample that reaches the driver has a fixed bound at every size. Labels of other
-    documents than ``docs`` count for nothing."""
-    docs = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    labels = labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("label")).dropna().groupBy("doc").agg(F.max("label").alias("label"))
-    labels = labels.join(docs.select("doc"), "doc", "left_semi")
-    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
-    draw = F.pmod(F.xxhash64("doc", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
-    drawn = [labels.filter((F.col("label") == k) & (draw < rows_per_label / n)) for k, n in sizes.items()]
-    rows = []
-    for part in drawn:
-        rows += docs.join(F.broadcast(part), "doc").select("text", "label").limit(2 * rows_per_label).collect()
-    rows.sort()
-    rate = (sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2)
-    return fit([r[0] for r in rows], np.array([r[1] for r in rows], int), rate)
-
-
 def toxicity(docs: DataFrame, labels: DataFrame, train: Column | None = None, id_col: str = "doc_id",
              text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """(row, found): every document row whole, and its toxicity from 0 to 1.
