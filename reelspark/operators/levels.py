@@ -12,9 +12,11 @@ MAX_STEPS = 1000
 
 
 def _pulled(cells: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(a, pulled): for each member of ``a``, the summed means that its partners in ``b`` have of ``u``."""
-    means = cells.join(vectors.select("a", "u"), "a").groupBy("b").agg((F.sum(F.col("n") * F.col("u")) / F.sum("n")).alias("mean"))
-    return cells.join(means, "b").groupBy("a").agg(F.sum(F.col("n") * F.col("mean")).alias("pulled"))
+    """(a, pulled): for each member of ``a``, the summed means that its partners in ``b`` have of ``u``.
+
+    Every step joins by merging: a broadcast would pass the vectors through the driver in each of them."""
+    means = cells.join(vectors.select("a", "u").hint("merge"), "a").groupBy("b").agg((F.sum(F.col("n") * F.col("u")) / F.sum("n")).alias("mean"))
+    return cells.join(means.hint("merge"), "b").groupBy("a").agg(F.sum(F.col("n") * F.col("mean")).alias("pulled"))
 
 
 def fitted_sums(cells: DataFrame, a: str, b: str, tolerance: float = 1e-6) -> DataFrame:
@@ -40,7 +42,7 @@ def fitted_sums(cells: DataFrame, a: str, b: str, tolerance: float = 1e-6) -> Da
     def stepped(vectors: DataFrame, step: int) -> tuple[DataFrame, dict]:
         """Write the vectors with ``w``, the system applied to ``u``, and observe their products."""
         seen = Observation()
-        w = vectors.join(_pulled(shared, vectors), "a").withColumn("w", F.col("m") * F.col("u") - F.col("pulled")).drop("pulled")
+        w = vectors.join(_pulled(shared, vectors).hint("merge"), "a").withColumn("w", F.col("m") * F.col("u") - F.col("pulled")).drop("pulled")
         path = f"{folder}/step={step}"
         write_table(w.observe(seen, F.sum(F.col("r") * F.col("u")).alias("ru"), F.sum(F.col("w") * F.col("u")).alias("wu"),
                               F.max(F.abs("u")).alias("worst")), path)
