@@ -14,6 +14,8 @@ from reelspark.sources.sinks import scratch_dir, store
 
 #: Labels of labels that a node follows in one step of the component search.
 HOPS = 3
+#: Rows that a task works on at once.
+PORTION = 1000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -56,6 +58,14 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones. Spark sends 10,000 rows at once: of whole texts those are
+    tens of MB, which every step of a task would copy, and Spark hold once more when they come back."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PORTION):
+            yield batch.slice(at, PORTION)
+
+
 def annotated(docs: DataFrame, text_col: str, read: Callable[[], Callable[[pa.Array], pa.Array]],
               found: DataType) -> DataFrame:
     """(row, found) for every row of ``docs``: the row whole, and what ``read`` finds in its text.
@@ -67,7 +77,7 @@ def annotated(docs: DataFrame, text_col: str, read: Callable[[], Callable[[pa.Ar
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = read()
-        for batch in batches:
+        for batch in portions(batches):
             rows = batch.column(0)
             texts = pc.fill_null(pc.struct_field(rows, text_col).cast(pa.string()), "")
             yield pa.RecordBatch.from_arrays([rows, find(texts)], ["row", "found"])

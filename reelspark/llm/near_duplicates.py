@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.frames import components, join_stored, stored
+from reelspark.llm.frames import components, join_stored, portions, stored
 from reelspark.llm.words import mix, shingle_hashes, word_hashes
 
 BANDS, BAND_ROWS = 32, 4
@@ -70,7 +70,7 @@ def _set_id(elements: np.ndarray) -> int:
 
 def _sketches(shingle: int):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             ids, sizes, names, kept = batch.column(0), [], [], []
             for s in _sets(batch.column(1), shingle):
                 sizes.append(len(s))
@@ -84,7 +84,7 @@ def _sketches(shingle: int):
 
 def _named_texts(shingle: int):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             names = [_set_id(s) if len(s) else None for s in _sets(batch.column(0), shingle)]
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), batch.column(0)], ["set_id", "text"])
     return run
@@ -120,7 +120,7 @@ def _estimates(least: float):
 
 def _confirmed(shingle: int, percent: int):
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             keep = []
             for x, y in zip(_sets(batch.column("text_a"), shingle), _sets(batch.column("text_b"), shingle)):
                 both = len(np.intersect1d(x, y, assume_unique=True))
@@ -195,7 +195,7 @@ def _searched(shingle: int, percent: int):
 
     def run(batches):
         block, rows = None, []
-        for batch in batches:
+        for batch in portions(batches):
             found = []
             names = zip(*(batch.column(c).to_pylist() for c in ("key", "i", "j")))
             for name, asks, component, s in zip(names, batch.column("asks").to_pylist(), batch.column("component").to_pylist(),

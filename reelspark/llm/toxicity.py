@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from reelspark.llm.frames import annotated, join_stored, stored
+from reelspark.llm.frames import annotated, join_stored, portions, stored
 from reelspark.llm.language_model import fold, merge_counts
 
 #: Letters that digits and signs stand for.
@@ -35,6 +35,8 @@ SWAP, DOUBLED, PAIR_OF_MANY = -1.0, -3.0, -1.5
 PIECE, SHARED = 256, 40
 #: Bytes per evidence string: short ones for single words, long ones for word families.
 GRAMS = (5, 8)
+#: Bytes of text whose strings are packed at once.
+PACKED = 1 << 17
 
 _SPACED = re.compile(r"(?<!\S)(?:[a-z0-9@$!|+][ ._*-]){2,}[a-z0-9@$!|+](?![a-z0-9])")
 _ODD = re.compile(r"[a-z][01345789@$!|+]|[01345789@$!|+][a-z]|([a-z])\1\1")
@@ -132,7 +134,7 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     bounds, data = _padded(texts)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + (1 << 19), "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PACKED, "right")) - 1)
         raw = _PLAIN[data[bounds[row] : bounds[stop]]]
         one, made = np.zeros(len(raw), np.uint64), []
         inner = bounds[row : stop + 1] - bounds[row]
@@ -190,7 +192,7 @@ def suspicious_rows(texts: pa.Array) -> np.ndarray:
     found, row = [], 0
     bounds, data = _padded(texts)
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + (1 << 19), "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + PACKED, "right")) - 1)
         raw = np.concatenate((_PLAIN[data[bounds[row] : bounds[stop]]], np.full(6, 32, np.uint8)))
         found.append(row + _suspicious(raw, np.append(bounds[row:stop] - bounds[row], len(raw))))
         row = stop
@@ -211,7 +213,7 @@ def _strings(known: Broadcast | None = None):
             return pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(c)], ["string", "n"])
 
         keys, counts, held = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-        for batch in batches:
+        for batch in portions(batches):
             for strings in _held(batch.column("text")):
                 strings = strings[strings > 0]
                 if known is not None:
@@ -240,7 +242,7 @@ def _places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task that counts the letter trigrams of its plain words."""
     total = np.zeros(27**3)
-    for batch in batches:
+    for batch in portions(batches):
         words: Counter[str] = Counter()
         for text in batch.column("text").to_pylist():
             words.update(_WORD.findall(text.lower()))
@@ -253,28 +255,38 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _points(evidence: Broadcast):
     """A task that gives each text's evidence with its label."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             x = evidence.value.gathered(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), batch.column("toxic")], ["best", "total", "toxic"])
     return run
 
 
+def _slopes(scale: np.ndarray, toxic_share: float, clean_share: float):
+    """A task that sums up slope and curvature of the loss at ``scale`` over its points."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, bend = np.zeros(3), np.zeros((3, 3))
+        for batch in batches:
+            best, total, toxic, n = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("best", "total", "toxic", "n"))
+            x, share = np.stack((np.ones(len(n)), best, total)), n * np.where(toxic, toxic_share, clean_share)
+            p = 1 / (1 + np.exp(-np.clip(scale @ x, -30, 30)))
+            slope += x @ ((p - toxic) * share)
+            bend += x * (p * (1 - p) * share) @ x.T
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (*slope, *bend.ravel())], [f"s{i}" for i in range(12)])
+    return run
+
+
 def _fitted_scale(points: DataFrame, rate: float, n_toxic: int, n_clean: int) -> np.ndarray:
-    """Newton steps of a logistic regression on stored points; each step is one sum over all of them."""
-    share = F.col("n") * F.when(F.col("toxic"), rate / n_toxic).otherwise((1 - rate) / n_clean) * (n_toxic + n_clean)
-    x, ridge, scale = [F.lit(1.0), F.col("best"), F.col("total")], np.diag([0.1, 1.0, 1.0]), np.zeros(3)
-    upper = [(i, j) for i in range(3) for j in range(i, 3)]
+    """Newton steps of a logistic regression on stored points; each step is one sum over all of them.
+
+    The scale travels as data: as a constant of the query, it would make every executor compile and keep
+    new code in each step.
+    """
+    shares = [part / n * (n_toxic + n_clean) for part, n in ((rate, n_toxic), (1 - rate, n_clean))]
+    ridge, scale = np.diag([0.1, 1.0, 1.0]), np.zeros(3)
     for _ in range(50):
-        z = sum((c * float(w) for c, w in zip(x, scale)), F.lit(0.0))
-        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))))
-        rows = points.select(*(c.alias(f"x{i}") for i, c in enumerate(x)), ((p - F.col("toxic").cast("double")) * share).alias("off"),
-                             (p * (1 - p) * share).alias("bend"))
-        sums = rows.agg(*(F.sum(F.col("off") * F.col(f"x{i}")) for i in range(3)),
-                        *(F.sum(F.col("bend") * F.col(f"x{i}") * F.col(f"x{j}")) for i, j in upper)).first()
-        bend = np.zeros((3, 3))
-        for (i, j), value in zip(upper, sums[3:]):
-            bend[i, j] = bend[j, i] = value
-        step = np.clip(np.linalg.solve(bend + ridge, np.array(sums[:3]) + ridge @ scale), -2, 2)
+        sums = points.mapInArrow(_slopes(scale, *shares), ", ".join(f"s{i} double" for i in range(12)))
+        sums = np.array(sums.agg(*(F.sum(c) for c in sums.columns)).first())
+        step = np.clip(np.linalg.solve(sums[3:].reshape(3, 3) + ridge, sums[:3] + ridge @ scale), -2, 2)
         scale = scale - step
         if np.abs(step).max() < 1e-7:
             break

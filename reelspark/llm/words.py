@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once: small enough that the working arrays stay in the processor's caches.
-PIECE = 1 << 19
+PIECE = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
