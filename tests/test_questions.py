@@ -194,6 +194,16 @@ def test_inferred_language_votes_before_aliasing(spark):
     assert languages.inferred_language(feature_titles(c.titles), c.akas).collect()[0].imdb_language == "en"
 
 
+def test_languages_read_the_films_from_a_small_stored_table(spark, tmp_out):
+    spark.createDataFrame([("tt1", "A", "A")], "tconst string, originalTitle string, primaryTitle string").write.parquet(f"{tmp_out}/films")
+    films = spark.read.parquet(f"{tmp_out}/films")
+    akas = spark.createDataFrame([("tt1", "a", "fr")], "titleId string, title string, language string")
+    table = spark.createDataFrame([], "tconst string, language_code string")
+    resolved = languages.original_language(films, akas, table)
+    assert resolved.inputFiles() and not {*films.inputFiles()} & {*resolved.inputFiles()}
+    assert [tuple(r) for r in resolved.collect()] == [("tt1", "fr", "imdb_akas")]
+
+
 def test_multilingual_actress(spark):
     titles = [movie("tt1", title="Un"), movie("tt2", title="One")]
     ratings = [rating("tt1", 8.0, 20000), rating("tt2", 8.0, 20000)]
