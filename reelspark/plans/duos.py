@@ -31,11 +31,17 @@ PAIR_COLUMNS = ["director", "actor", "director_name", "actor_name", "n_films", "
 
 def _credited_films(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: DataFrame,
                     min_votes: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rated features, and who directed and who acted in them."""
+    """Rated features, and who directed and who acted in them.
+
+    All three are small beside the catalogue and used several times, so they are stored; otherwise one task
+    would sort titles, ratings and credits again for each use.
+    """
     films = rated_titles(feature_titles(titles).select("tconst", "startYear"), ratings, min_votes)
-    films = films.select("tconst", F.col("averageRating").alias("rating"), F.col("startYear").alias("year"))
-    return (films, director_credits(films, crew).withColumnRenamed("nconst", "director"),
-            acting_credits(films, credits).withColumnRenamed("nconst", "actor"))
+    folder = scratch_dir(films.sparkSession, "credited-films")
+    films = store(films.select("tconst", F.col("averageRating").alias("rating"), F.col("startYear").alias("year")),
+                  f"{folder}/films")
+    return (films, store(director_credits(films, crew).withColumnRenamed("nconst", "director"), f"{folder}/directed"),
+            store(acting_credits(films, credits).withColumnRenamed("nconst", "actor"), f"{folder}/acted"))
 
 
 def duo_lift(titles: DataFrame, crew: DataFrame, credits: DataFrame, ratings: DataFrame,

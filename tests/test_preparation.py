@@ -141,3 +141,12 @@ def test_cleaned_tables_stay_spread_over_all_partitions(spark):
     for table in (c.titles, c.ratings, c.people):
         rows = table.groupBy(F.spark_partition_id().alias("part")).count().collect()
         assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in rows) == 200
+
+
+def test_joins_with_cleaned_tables_send_none_of_them_whole_to_every_task(spark):
+    """Not even tables that look small, since a task holds them unpacked."""
+    c = catalog(spark, title_basics=[movie("tt1")], title_ratings=[rating("tt1", 7.0)], name_basics=[person("nm1")],
+                title_principals=[credit("tt1", 1, "nm1", "actor")])
+    joined = c.credits.join(c.people, "nconst").join(c.titles, "tconst").join(c.ratings, "tconst")
+    assert joined.count() == 1
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
