@@ -9,6 +9,7 @@ from reelspark.operators.ranking import quantile_by_place, with_place
 from reelspark.operators.stats import bucket_counts
 from reelspark.plans.catalog import CLEANED_CATALOG_SQL, Catalog
 from reelspark.plans.populations import acting_credits, feature_titles, rated_titles
+from reelspark.sources.sinks import scratch_dir, store
 
 
 def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
@@ -19,12 +20,14 @@ def early_peak_actors(titles: DataFrame, credits: DataFrame, ratings: DataFrame,
     The midpoint is first year + span / 2 (fractional) and belongs to the early half. The best
     film is the highest rated, then the earliest, then the smallest id. Films are first summed per
     person and year, so the longest career is a row per year when its halves are compared; ratings
-    are summed in tenths, which keeps the comparison of means exact.
+    are summed in tenths, which keeps the comparison of means exact. The films are stored, so the tasks
+    that read the credits needn't sort titles and ratings again for each use.
     """
     films = rated_titles(feature_titles(titles), ratings, min_votes).select(
         "tconst", "startYear", F.round(F.col("averageRating") * 10).cast("long").alias("tenths"), F.struct(
             (-F.col("averageRating")).alias("place"), F.col("startYear").alias("best_year"), "tconst",
             F.col("primaryTitle").alias("best_movie"), F.col("averageRating").alias("best_rating")).alias("film"))
+    films = store(films, scratch_dir(films.sparkSession, "films"))
     years = acting_credits(films, credits).join(films, "tconst").groupBy("nconst", "startYear").agg(
         F.count(F.lit(1)).alias("n"), F.sum("tenths").alias("tenths"), F.min("film").alias("film"))
     career = Window.partitionBy("nconst")
