@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelspark.plans import quality, staging
 from reelspark.plans.catalog import CLEANING_ORDER, CATALOG_KEYS, Catalog
 from reelspark.sources.catalog import CATALOG_SCHEMAS, read_typed_tsv
-from tests.helpers import catalog, credit, movie, person, rating
+from tests.helpers import catalog, credit, frame, movie, person, rating
 
 
 def _tsv(path, header, rows):
@@ -143,10 +143,12 @@ def test_cleaned_tables_stay_spread_over_all_partitions(spark):
         assert len(rows) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in rows) == 200
 
 
-def test_joins_with_cleaned_tables_send_none_of_them_whole_to_every_task(spark):
-    """Not even tables that look small, since a task holds them unpacked."""
-    c = catalog(spark, title_basics=[movie("tt1")], title_ratings=[rating("tt1", 7.0)], name_basics=[person("nm1")],
-                title_principals=[credit("tt1", 1, "nm1", "actor")])
+def test_joins_with_cleaned_tables_send_none_of_them_whole_to_every_task(spark, tmp_out):
+    """Not even tables whose files are small, since a task holds them unpacked."""
+    for name, row in (("title_basics", movie("tt1")), ("title_ratings", rating("tt1", 7.0)), ("name_basics", person("nm1")),
+                      ("title_principals", credit("tt1", 1, "nm1", "actor"))):
+        frame(spark, name, [row]).write.parquet(f"{tmp_out}/{name}.parquet")
+    c = Catalog.open(spark, tmp_out)
     joined = c.credits.join(c.people, "nconst").join(c.titles, "tconst").join(c.ratings, "tconst")
-    assert joined.count() == 1
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1
