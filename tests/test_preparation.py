@@ -152,3 +152,15 @@ def test_joins_with_cleaned_tables_send_none_of_them_whole_to_every_task(spark,
     joined = c.credits.join(c.people, "nconst").join(c.titles, "tconst").join(c.ratings, "tconst")
     assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 1
+
+
+def test_credits_of_a_frequent_person_are_checked_without_being_sorted(spark, tmp_out):
+    """They all meet in one task, which would hold them in memory to sort them."""
+    ids = [f"tt{i}" for i in range(50)]
+    rows = [credit(i, 1, "nm1", "self") for i in ids] + [credit("tt1", 2, "nm2", "self"), credit("tt1", 3, None, "self")]
+    for name, made in (("title_basics", [movie(i) for i in ids]), ("name_basics", [person("nm1")]), ("title_principals", rows)):
+        frame(spark, name, made).write.parquet(f"{tmp_out}/{name}.parquet")
+    credits = Catalog.open(spark, tmp_out).credits
+    plan = credits._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [nconst" not in plan and "Broadcast" not in plan
+    assert sorted(r.tconst for r in credits.where("nconst = 'nm1'").collect()) == sorted(ids) and credits.count() == 50
